@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import cleaning, modelling, ordering, reports, sampling, views
+from blotter.operators import (
+    audits, cleaning, modelling, ordering, reports, sampling, sketches, validation, views,
+)
 from blotter.plans import dashboard
 from blotter.session import read_table
 
@@ -245,3 +247,72 @@ def dashboard_report(spark, tables_dir):
     """Every dashboard figure for the default filter, as tagged rows."""
     return dashboard.dashboard_report(view(spark, tables_dir))
 
+
+
+# -- validation and audits -------------------------------------------------
+
+def check_key_constraints(spark, tables_dir):
+    """Violation counts of the loaded tables' key rules."""
+    return validation.check_key_constraints(read_table(spark, tables_dir, "incidents"),
+                                            read_table(spark, tables_dir, "locations"))
+
+
+def key_violation_rows(spark, tables_dir):
+    """Incident rows breaking a key rule, tagged with the rule."""
+    return validation.key_violation_rows(read_table(spark, tables_dir, "incidents"),
+                                         read_table(spark, tables_dir, "locations"))
+
+
+def validate_required_fields(spark, tables_dir):
+    """Raw records whose key, date or time is unusable, one row per failing field."""
+    return validation.validate_required_fields(raw_records(spark, tables_dir))
+
+
+def clean_profile(spark, tables_dir):
+    """Summary of a cleaning run over the raw records."""
+    raw = raw_records(spark, tables_dir)
+    return audits.clean_profile(raw, cleaning.clean_records(raw, sort=False))
+
+
+def load_audit(spark, tables_dir):
+    """Row counts and distinct boroughs and precincts of the loaded tables."""
+    return audits.load_audit(read_table(spark, tables_dir, "incidents"),
+                             read_table(spark, tables_dir, "locations"))
+
+
+def late_arrival_report(spark, tables_dir):
+    """Raw records that arrived after records of later dates."""
+    return audits.late_arrival_report(raw_records(spark, tables_dir))
+
+
+def duplicate_key_report(spark, tables_dir):
+    """Keys sent as several raw records."""
+    return audits.duplicate_key_report(raw_records(spark, tables_dir))
+
+
+def raw_column_profile(spark, tables_dir):
+    """Null, placeholder, unparseable and distinct counts per raw text column."""
+    return audits.raw_column_profile(raw_records(spark, tables_dir))
+
+
+def precinct_borough_consistency(spark, tables_dir):
+    """Precincts recorded under more than one borough."""
+    return audits.precinct_borough_consistency(clean_table(spark, tables_dir))
+
+
+def reconcile_raw_with_loaded(spark, tables_dir):
+    """Keys present in the fetched records or the loaded table but not both."""
+    return audits.reconcile_raw_with_loaded(raw_records(spark, tables_dir),
+                                            read_table(spark, tables_dir, "incidents"))
+
+
+def approx_distinct_incident_keys(spark, tables_dir):
+    """Estimated number of distinct normalised incident keys in the raw records."""
+    keys = raw_records(spark, tables_dir).select(audits.normalized_key().alias("incident_key"))
+    return sketches.approx_distinct_keys(keys)
+
+
+def approx_top_precincts(spark, tables_dir):
+    """Precincts with at least 5% of clean incidents, with approximate counts."""
+    clean = clean_table(spark, tables_dir).where("precinct IS NOT NULL")
+    return sketches.heavy_hitters(clean, "precinct", min_share=0.05)
