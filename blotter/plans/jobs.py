@@ -10,12 +10,16 @@ that write tables run those writes first and return what they read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import (
     audits, cleaning, modelling, ordering, reports, sampling, sketches, validation, views,
 )
-from blotter.plans import dashboard
-from blotter.session import read_table
+from blotter.operators import refresh as refresh_ops
+from blotter.plans import dashboard, etl
+from blotter.schemas import CLEAN_SCHEMA
+from blotter.session import read_table, scratch_path, table_path
+from blotter.sources import csv, feed
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,3 +320,77 @@ def approx_top_precincts(spark, tables_dir):
     """Precincts with at least 5% of clean incidents, with approximate counts."""
     clean = clean_table(spark, tables_dir).where("precinct IS NOT NULL")
     return sketches.heavy_hitters(clean, "precinct", min_share=0.05)
+
+
+# -- sources and sinks -----------------------------------------------------
+
+def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_pages")
+
+
+def source_json_records(spark, tables_dir):
+    """Every record of every response body, keyed by fetch_id and record_pos."""
+    return feed.json_records(feed_pages(spark, tables_dir))
+
+
+def source_paged_api(spark, tables_dir):
+    """The records of a complete paged fetch, keyed by shard, page_offset and record_pos."""
+    return feed.paged_records(feed_pages(spark, tables_dir))
+
+
+def fetch_failure_report(spark, tables_dir):
+    """Failed API requests with their successful retry and the recovery time."""
+    return feed.fetch_failure_report(feed_pages(spark, tables_dir))
+
+
+def extract_raw_snapshot(spark, tables_dir):
+    """Fetch all pages, number the records, write the raw CSV snapshot and read it back."""
+    records = feed.number_records(feed.paged_records(feed_pages(spark, tables_dir)))
+    fields = [c for c in records.columns if c not in ("shard", "page_offset", "record_pos", "src_order")]
+    snapshot = cleaning.normalize_column_names(records.select("src_order", *fields))
+    path = scratch_path(spark, "raw-snapshot")
+    csv.write_snapshot(snapshot, path)
+    return csv.read_snapshot(spark, path, csv.raw_snapshot_schema("SRC_ORDER", snapshot.columns[1:]))
+
+
+def sink_csv(spark, tables_dir):
+    """Write the clean records as a CSV snapshot and return what reads back."""
+    path = scratch_path(spark, "clean-snapshot")
+    csv.write_snapshot(clean_table(spark, tables_dir, sort=True), path)
+    return csv.read_snapshot(spark, path, CLEAN_SCHEMA)
+
+
+# -- load, refresh ---------------------------------------------------------
+
+def load_guard(spark, tables_dir):
+    """Whether the incidents table counts as loaded (exists with more than 100 rows)."""
+    return etl.load_guard(spark, table_path(tables_dir, "incidents"))
+
+
+def etl_full_load(spark, tables_dir):
+    """Load the raw records into a new, empty table store and return its audit."""
+    return etl.etl_full_load(spark, raw_records(spark, tables_dir), scratch_path(spark, "store"))
+
+
+def refresh_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records of the quarterly refresh, numbered in paging order."""
+    records = feed.number_records(feed.paged_records(feed_pages(spark, tables_dir)))
+    return refresh_ops.clean_refresh(records.drop("shard", "page_offset", "record_pos"))
+
+
+def refresh_change_summary(spark, tables_dir):
+    """Each refreshed incident as new, changed or unchanged against the loaded tables."""
+    return refresh_ops.change_summary(read_table(spark, tables_dir, "incidents"),
+                                      read_table(spark, tables_dir, "locations"),
+                                      refresh_records(spark, tables_dir))
+
+
+def quarterly_refresh_upsert(spark, tables_dir):
+    """Merge the refresh into the loaded tables, commit both together, return the merged view."""
+    incidents, locations = refresh_ops.merge_refresh(read_table(spark, tables_dir, "incidents"),
+                                                     read_table(spark, tables_dir, "locations"),
+                                                     refresh_records(spark, tables_dir))
+    store = etl.TableStore(spark, scratch_path(spark, "refreshed-store"))
+    store.commit(store.stage(incidents, locations))
+    merged_incidents, merged_locations = store.tables()
+    return refresh_ops.merged_view(merged_incidents, merged_locations)
