@@ -20,6 +20,7 @@ from blotter.plans import dashboard, etl
 from blotter.schemas import CLEAN_SCHEMA
 from blotter.session import read_table, scratch_path, table_path
 from blotter.sources import csv, feed
+from blotter.streaming.ingest import IncidentStream
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,3 +395,21 @@ def quarterly_refresh_upsert(spark, tables_dir):
     store.commit(store.stage(incidents, locations))
     merged_incidents, merged_locations = store.tables()
     return refresh_ops.merged_view(merged_incidents, merged_locations)
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_feed(spark: SparkSession, tables_dir: str) -> IncidentStream:
+    stream = IncidentStream(spark, scratch_path(spark, "incident-stream"))
+    stream.run(f"{tables_dir.rstrip('/')}/feed_pages*.parquet")
+    return stream
+
+
+def stream_ingest_incidents(spark, tables_dir):
+    """Stream the landed API pages into a first-arrival incidents table and return it."""
+    return _stream_feed(spark, tables_dir).incidents()
+
+
+def stream_counts_by_year_borough(spark, tables_dir):
+    """Stream the landed API pages and return the running counts per year and borough."""
+    return _stream_feed(spark, tables_dir).counts()
