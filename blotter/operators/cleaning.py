@@ -217,35 +217,35 @@ def sql_borough(c: str) -> str:
     return f"CASE WHEN {c} = 'Fens' THEN 'The Fens' ELSE {c} END"
 
 
-_CLEAN_TEXT_SQL = ",\n  ".join(
-    f"{sql_null_sentinel(sql_normalize(c))} AS {c}"
-    for c in RAW_TEXT_COLUMNS if c not in ("occur_date", "occur_time")
-)
-
-# Every cleaning step but de-duplication, one row per raw record.
-CLEAN_STEPS_SQL = f"""
-SELECT src_order,
-  {sql_parse_date('occur_date')} AS occur_date,
-  {sql_parse_time('occur_time')} AS occur_time,
-  {_CLEAN_TEXT_SQL}
-FROM incident_records"""
-
-CLEAN_TYPED_SQL = f"""
-SELECT src_order, incident_key, occur_date, occur_time, {sql_borough('boro')} AS boro,
-  loc_of_occur_desc, {sql_whole_int('precinct')} AS precinct, jurisdiction_code,
-  loc_classfctn_desc, location_desc,
-  {sql_plain_number('x_coord_cd')} AS x_coord_cd, {sql_plain_number('y_coord_cd')} AS y_coord_cd,
-  {sql_plain_number('latitude')} AS latitude, {sql_plain_number('longitude')} AS longitude,
-  statistical_murder_flag, vic_age_group, vic_sex, perp_age_group,
+_TEXT_FIELDS = [c for c in RAW_TEXT_COLUMNS if c not in ("occur_date", "occur_time")]
+
+
+def clean_steps_sql(source: str) -> str:
+    """Every cleaning step but de-duplication over ``source``; extra columns pass through."""
+    parsed = ",\n  ".join(
+        [f"{sql_parse_date('occur_date')} AS occur_date", f"{sql_parse_time('occur_time')} AS occur_time"]
+        + [f"{sql_null_sentinel(sql_normalize(c))} AS {c}" for c in _TEXT_FIELDS])
+    typed = ", ".join([
+        f"{sql_borough('boro')} AS boro", f"{sql_whole_int('precinct')} AS precinct",
+        *[f"{sql_plain_number(c)} AS {c}" for c in COORDINATE_COLUMNS]])
+    return f"""
+SELECT * REPLACE ({typed}),
   CAST(year(occur_date) AS INTEGER) AS year, CAST(month(occur_date) AS INTEGER) AS month,
   strftime(occur_date, '%b') AS month_name, strftime(occur_date, '%A') AS day_of_week,
   CAST(substr(occur_time, 1, 2) AS INTEGER) AS hour
-FROM ({CLEAN_STEPS_SQL}) s"""
+FROM (SELECT * REPLACE (
+  {parsed}) FROM {source}) s"""
+
+
+def clean_records_sql(source: str, order: str = "src_order") -> str:
+    """The clean table over ``source``: one row per normalised key, first by ``order``."""
+    return f"""
+SELECT * FROM ({clean_steps_sql(source)}) t
+QUALIFY row_number() OVER (PARTITION BY incident_key ORDER BY {order}) = 1"""
+
 
 # The clean table: one row per normalised key, first arrival wins.
-CLEAN_RECORDS_SQL = f"""
-SELECT * FROM ({CLEAN_TYPED_SQL}) t
-QUALIFY row_number() OVER (PARTITION BY incident_key ORDER BY src_order) = 1"""
+CLEAN_RECORDS_SQL = clean_records_sql("incident_records")
 
 NORMALIZE_COLUMN_NAMES_SQL = """
 SELECT src_order AS SRC_ORDER, incident_key AS INCIDENT_KEY, occur_date AS OCCUR_DATE,

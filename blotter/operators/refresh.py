@@ -102,3 +102,46 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
 def merged_view(incidents: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per key of merged tables, incident and location values side by side."""
     return stored_incidents(incidents, locations)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``incidents``, ``locations`` and ``feed_pages``.
+
+def _refresh_sql() -> str:
+    from blotter.operators.cleaning import clean_records_sql, sql_whole_int
+    from blotter.sources.feed import NUMBERED_PAGED_RECORDS_SQL
+    clean = clean_records_sql(NUMBERED_PAGED_RECORDS_SQL)
+    return f"""(SELECT incident_key, occur_date, occur_time, year, month, month_name, day_of_week, hour,
+  boro, precinct, {sql_whole_int('jurisdiction_code')} AS jurisdiction_code, loc_of_occur_desc,
+  loc_classfctn_desc, location_desc, CAST(round(x_coord_cd) AS INTEGER) AS x_coord,
+  CAST(round(y_coord_cd) AS INTEGER) AS y_coord, latitude, longitude
+FROM ({clean}) c WHERE incident_key IS NOT NULL)"""
+
+
+_FRESH_SQL = _refresh_sql()
+_STORED_SQL = """(SELECT i.incident_key, i.location_id, i.occur_date, i.occur_time, i.year, i.month, i.month_name,
+  i.day_of_week, i.hour, l.boro, l.precinct, l.jurisdiction_code, l.loc_of_occur_desc, l.loc_classfctn_desc,
+  l.location_desc, l.x_coord, l.y_coord, l.latitude, l.longitude
+FROM (SELECT DISTINCT ON (incident_key) * FROM incidents) i LEFT JOIN locations l USING (location_id))"""
+
+REFRESH_CHANGE_SUMMARY_SQL = f"""
+SELECT incident_key,
+  CASE WHEN known IS NULL THEN 'new' WHEN len(diff) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+  CASE WHEN known IS NULL THEN CAST([] AS VARCHAR[]) ELSE diff END AS changed_columns
+FROM (SELECT f.incident_key, s.incident_key AS known,
+        list_filter([{", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in COMPARED)}],
+                    lambda x: x IS NOT NULL) AS diff
+      FROM {_FRESH_SQL} f LEFT JOIN {_STORED_SQL} s ON f.incident_key = s.incident_key) d"""
+
+QUARTERLY_REFRESH_UPSERT_SQL = f"""
+WITH fresh AS {_FRESH_SQL}, stored AS {_STORED_SQL},
+  top AS (SELECT greatest(coalesce((SELECT max(location_id) FROM locations), 0),
+                          coalesce((SELECT max(location_id) FROM incidents), 0)) AS m),
+  new_ids AS (SELECT f.incident_key, (SELECT m FROM top) + row_number() OVER (ORDER BY f.incident_key) AS new_id
+              FROM fresh f LEFT JOIN stored s ON f.incident_key = s.incident_key WHERE s.location_id IS NULL)
+SELECT f.incident_key, CAST(coalesce(s.location_id, n.new_id) AS BIGINT) AS location_id,
+  {", ".join(f"f.{c}" for c in INCIDENT_VALUES + LOCATION_VALUES)}
+FROM fresh f LEFT JOIN stored s ON f.incident_key = s.incident_key
+LEFT JOIN new_ids n ON f.incident_key = n.incident_key
+UNION ALL
+SELECT * FROM stored WHERE incident_key NOT IN (SELECT incident_key FROM fresh)"""

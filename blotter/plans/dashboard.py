@@ -101,3 +101,34 @@ def dashboard_report(view: DataFrame, flt: DashboardFilter = DashboardFilter())
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the report under the default filter, section by section.
+
+def _dashboard_sql() -> str:
+    from blotter.operators import reports as r
+
+    def part(section, label, count, share, source):
+        return (f"SELECT '{section}' AS section, CAST({label} AS VARCHAR) AS label, "
+                f"CAST({count} AS BIGINT) AS count, CAST({share} AS DOUBLE) AS share FROM ({source}) x")
+
+    return "\nUNION ALL\n".join([
+        part("kpi", "'total'", "total", "NULL", r.KPI_COUNTS_SQL),
+        part("kpi", "'boroughs'", "boroughs", "NULL", r.KPI_COUNTS_SQL),
+        part("kpi", "'precincts'", "precincts", "NULL", r.KPI_COUNTS_SQL),
+        part("peak_hour", "peak_hour", "NULL", "NULL", r.PEAK_HOUR_SQL),
+        part("peak_month", "peak_month", "NULL", "NULL", r.PEAK_MONTH_SQL),
+        part("year", "year", "count", "NULL", r.COUNT_BY_YEAR_SQL),
+        part("borough", "boro", "count", "NULL", r.COUNT_BY_BOROUGH_SQL),
+        part("hour", "hour", "count", "NULL", r.COUNT_BY_HOUR_SQL),
+        part("month", "month_name", "count", "NULL", r.COUNT_BY_MONTH_SQL),
+        part("weekday", "day", "count", "NULL", r.COUNT_BY_WEEKDAY_SQL),
+        part("location_type", "location", "count", "share", r.LOCATION_TYPE_SHARE_SQL),
+        part("borough_share", "boro", "count", "share", r.BOROUGH_SHARE_SQL),
+        part("location_class", "type", "count", "NULL", r.TOP_LOCATION_CLASSES_SQL),
+        part("precinct", "precinct", "count", "NULL", r.TOP_PRECINCTS_SQL),
+    ])
+
+
+DASHBOARD_REPORT_SQL = _dashboard_sql()

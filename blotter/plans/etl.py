@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from blotter.operators import audits, cleaning, modelling, ordering, validation
+from blotter.schemas import CLEAN_SCHEMA
 from blotter.sources import csv
 
 LOADED_MIN_ROWS = 100
@@ -132,3 +133,12 @@ SELECT count(*) AS incidents_rows, count(*) AS locations_rows,
 FROM ({cleaning.CLEAN_RECORDS_SQL}) c WHERE incident_key IS NOT NULL"""
 
 LOAD_GUARD_SQL = "SELECT count(*) > 100 AS loaded FROM incidents"
+
+
+def clean_raw_snapshot(spark: SparkSession, raw_path: str, clean_path: str) -> DataFrame:
+    """Read a raw CSV snapshot as text, clean it, write the clean snapshot, return the run's profile."""
+    raw = csv.read_snapshot(spark, raw_path, csv.raw_snapshot_schema())
+    clean = cleaning.clean_records(raw, sort=True)
+    csv.write_snapshot(clean, clean_path)
+    written = csv.read_snapshot(spark, clean_path, CLEAN_SCHEMA)
+    return audits.clean_profile(raw, written)

@@ -114,3 +114,27 @@ class IncidentStream:
         changes = self.spark.read.parquet(self.count_changes)
         return (changes.groupBy("year", "boro").agg(F.sum("change").cast("bigint").alias("count"))
                        .where(F.col("count") > 0))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``feed_pages``: the final state of the stream.
+
+def _stream_sql() -> str:
+    from blotter.operators.cleaning import clean_steps_sql
+    from blotter.sources.feed import sql_record_fields
+    records = f"""(SELECT requested_at, fetch_id, CAST(record_pos AS INTEGER) AS record_pos,
+  {sql_record_fields(fields=RECORD_FIELDS)}
+FROM (SELECT requested_at, fetch_id, unnest(arr) AS rec, generate_subscripts(arr, 1) - 1 AS record_pos
+      FROM (SELECT requested_at, fetch_id, from_json(body, '["MAP(VARCHAR, VARCHAR)"]') AS arr
+            FROM feed_pages WHERE http_status = 200 AND body IS NOT NULL) a) r) recs"""
+    return f"""
+SELECT incident_key, {", ".join(CLEAN_COLUMNS)}, fetch_id, record_pos
+FROM ({clean_steps_sql(records)}) c
+QUALIFY row_number() OVER (PARTITION BY incident_key ORDER BY requested_at, fetch_id, record_pos) = 1"""
+
+
+STREAM_INGEST_INCIDENTS_SQL = _stream_sql()
+
+STREAM_COUNTS_BY_YEAR_BOROUGH_SQL = f"""
+SELECT year, boro, count(*) AS count FROM ({STREAM_INGEST_INCIDENTS_SQL}) s
+WHERE year IS NOT NULL AND boro IS NOT NULL GROUP BY year, boro"""

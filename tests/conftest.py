@@ -26,6 +26,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.driver.memory", "8g")
+               .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
