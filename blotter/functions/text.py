@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around values: ASCII white space, vertical tab, the
-# Unicode space separators (Zs, Zl, Zp), NEL and the four information
-# separators U+001C..U+001F (which Python also treats as white space).
-WHITESPACE_CLASS = r"[\s\x0B\p{Z}\x85\x1C-\x1F]"
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# White space removed around values: tab, line feed, vertical tab, form
+# feed, carriage return, the information separators U+001C..U+001F, space,
+# next line (U+0085), no-break space, and the other Unicode space, line and
+# paragraph separators (U+1680, U+2000..U+200A, U+2028, U+2029, U+202F,
+# U+205F, U+3000).  This is the set Python's str.isspace accepts.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # A word starts at every letter preceded by a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -33,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column | str) -> Column:
@@ -42,8 +45,18 @@ def title_case(c: Column | str) -> Column:
     A word begins at a letter that starts the value or follows a non-letter,
     so ``GROCERY/BODEGA`` gives ``Grocery/Bodega`` and ``1st`` gives ``1St``.
     Non-letters are unchanged; null stays null.
+
+    Values where every letter that starts a word follows a space or starts
+    the value (text without letters included) go through Spark's
+    ``initcap``, which agrees with the rule there; only the rest
+    (``Grocery/Bodega``, ``(Null)``) take the slower split-and-join path.
     """
-    pieces = F.split(_col(c), _WORD_START)
+    c = _col(c)
+    return F.when(~c.rlike(r"[^\p{L} ]\p{L}"), F.initcap(c)).otherwise(_title_words(c))
+
+
+def _title_words(c: Column) -> Column:
+    pieces = F.split(c, _WORD_START)
     return F.array_join(
         F.transform(
             pieces,

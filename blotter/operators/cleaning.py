@@ -62,9 +62,15 @@ def parse_time(df: DataFrame, column: str = "occur_time") -> DataFrame:
 
 
 def normalize_text_case(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Strip and title-case every text column (or the given ones)."""
+    """Strip and title-case every text column (or the given ones).
+
+    Stripping and title-casing are two projections: the title-case rule reads
+    its input several times, and Spark keeps the projections apart rather
+    than copy the strip expression into each read.
+    """
     cols = _string_columns(df, columns)
-    return df.withColumns({c: text.normalize_text(c) for c in cols})
+    return df.withColumns({c: text.strip_ws(c) for c in cols}).withColumns(
+        {c: text.title_case(c) for c in cols})
 
 
 def replace_null_sentinels(df: DataFrame, columns: Iterable[str] | None = None,
@@ -136,15 +142,29 @@ def sort_chronologically(df: DataFrame) -> DataFrame:
 
 
 def clean_steps(df: DataFrame) -> DataFrame:
-    """The eight row-level cleaning steps, in their fixed order."""
-    return (df.transform(parse_dates)
-              .transform(parse_time)
-              .transform(normalize_text_case)
-              .transform(replace_null_sentinels)
-              .transform(cast_coordinates)
-              .transform(cast_precinct)
-              .transform(canonicalize_borough)
-              .transform(derive_time_features))
+    """The eight row-level cleaning steps, in their fixed order, as three projections.
+
+    The result equals applying parse_dates, parse_time, normalize_text_case,
+    replace_null_sentinels, cast_coordinates, cast_precinct,
+    canonicalize_borough and derive_time_features one after the other.  Each
+    costly expression is computed once: text is stripped, title-cased and
+    cleared of placeholders in three projections, and the numeric
+    columns are cast straight from the stripped text, since title-casing and
+    placeholder removal never change what a plain decimal number parses to.
+    """
+    numeric = {c: parsing.plain_number for c in COORDINATE_COLUMNS if c in df.columns}
+    if "precinct" in df.columns:
+        numeric["precinct"] = parsing.whole_int
+    texts = [c for c in _string_columns(df, None) if c not in numeric and c not in ("occur_date", "occur_time")]
+    first = {c: F.col(c) for c in df.columns}
+    first.update({c: text.strip_ws(c) for c in texts})
+    first.update({c: fn(c) for c, fn in numeric.items()})
+    first["occur_date"] = parsing.parse_date("occur_date")
+    first["occur_time"] = parsing.parse_time("occur_time")
+    parsed = df.select(*[e.alias(c) for c, e in first.items()])
+    titled = parsed.withColumns({c: text.title_case(c) for c in texts})
+    nulled = titled.withColumns({c: text.null_if_sentinel(c) for c in texts})
+    return derive_time_features(canonicalize_borough(nulled))
 
 
 def clean_records(df: DataFrame, sort: bool = True) -> DataFrame:

@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_keys(keys: DataFrame, column: str = "incident_key", rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct non-null values (relative standard error ``rsd``)."""
+def approx_distinct_keys(keys: DataFrame, column: str = "incident_key", rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct non-null values (relative standard error ``rsd``).
+
+    ``rsd=0.01`` keeps 16,384 registers (16 KB per task); a 2% error is two
+    and a half standard errors.  Much smaller ``rsd`` values make the
+    aggregation buffer too wide for generated code and slow every row.
+    """
     return keys.agg(F.approx_count_distinct(column, rsd).cast("double").alias("distinct_keys"))
 
 

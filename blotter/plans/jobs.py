@@ -18,13 +18,13 @@ from blotter.operators import (
 from blotter.operators import refresh as refresh_ops
 from blotter.plans import dashboard, etl
 from blotter.schemas import CLEAN_SCHEMA
-from blotter.session import read_table, scratch_path, table_path
+from blotter.session import read_table, scratch_path, spread, table_path
 from blotter.sources import csv, feed
 from blotter.streaming.ingest import IncidentStream
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "incident_records")
+    return spread(read_table(spark, tables_dir, "incident_records"))
 
 
 def clean_table(spark: SparkSession, tables_dir: str, sort: bool = False) -> DataFrame:
@@ -326,7 +326,7 @@ def approx_top_precincts(spark, tables_dir):
 # -- sources and sinks -----------------------------------------------------
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_pages")
+    return spread(read_table(spark, tables_dir, "feed_pages"))
 
 
 def source_json_records(spark, tables_dir):

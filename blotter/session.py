@@ -50,3 +50,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input arrived in too few splits.
+
+    A table stored as one large row group is read by a single task; the
+    costly per-row cleaning after it would then use one core.  Inputs that
+    already come in at least as many splits as the cluster runs tasks at
+    once are returned untouched, so large tables pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
