@@ -38,6 +38,11 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
