@@ -16,18 +16,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     own, which is also registered as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
+    sc = _context(spark)
+    if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         root = tempfile.mkdtemp(prefix="blotter-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -60,7 +68,10 @@ def spread(df: DataFrame) -> DataFrame:
     already come in at least as many splits as the cluster runs tasks at
     once are returned untouched, so large tables pay no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    target = sc.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
