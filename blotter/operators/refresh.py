@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions import parsing
 from blotter.operators import cleaning, ordering
 from blotter.operators.views import NULL_KEY_BUCKETS
+from blotter.session import materialize
 
 INCIDENT_VALUES = ("occur_date", "occur_time", "year", "month", "month_name", "day_of_week", "hour")
 LOCATION_VALUES = ("boro", "precinct", "jurisdiction_code", "loc_of_occur_desc", "loc_classfctn_desc",
@@ -90,8 +91,9 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
         "location_id", F.coalesce("_old_id", "_new_id"))
     values = {c: F.when(in_refresh, F.col(c)).otherwise(F.col(f"_old_{c}"))
               for c in INCIDENT_VALUES + LOCATION_VALUES}
-    result = merged.select("incident_key", "location_id", *[values[c].alias(c) for c in values],
-                           in_refresh.alias("_refreshed"))
+    # Both tables are cut from this one copy, so they agree on every id.
+    result = materialize(merged.select("incident_key", "location_id", *[values[c].alias(c) for c in values],
+                                       in_refresh.alias("_refreshed")))
     new_incidents = result.select("incident_key", "location_id", *INCIDENT_VALUES)
     refreshed_locations = result.where("_refreshed").select("location_id", *LOCATION_VALUES)
     kept_locations = locations.join(refreshed_locations.select("location_id"), "location_id", "left_anti")

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from blotter.operators import audits, cleaning, modelling, ordering, validation
 from blotter.schemas import CLEAN_SCHEMA
+from blotter.session import materialize
 from blotter.sources import csv
 
 LOADED_MIN_ROWS = 100
@@ -111,8 +112,9 @@ def etl_full_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
     if not _is_loaded(spark, store):
         run = f"{time.time_ns():020d}"
         csv.write_snapshot(cleaning.normalize_column_names(raw), f"{target}/snapshots/{run}/raw")
-        clean = cleaning.clean_records(raw, sort=True)
-        csv.write_snapshot(clean, f"{target}/snapshots/{run}/clean")
+        # Cleaned once; the snapshot, the quarantine and the split all read this copy.
+        clean = materialize(cleaning.clean_records(raw, sort=False))
+        csv.write_snapshot(cleaning.sort_chronologically(clean), f"{target}/snapshots/{run}/clean")
         clean.where(F.col("incident_key").isNull()).write.parquet(f"{target}/quarantine/{run}")
         numbered = ordering.assign_sequential_id(clean.where(F.col("incident_key").isNotNull()))
         staged = store.stage(modelling.build_incidents(numbered), modelling.build_locations(numbered))
