@@ -157,6 +157,17 @@ def kpi_counts(rows: DataFrame) -> DataFrame:
                     F.countDistinct("precinct").alias("precincts"))
 
 
+def kpi_counts_by_borough(rows: DataFrame) -> DataFrame:
+    """Headline counts for every borough choice at once: rows and distinct precincts per borough."""
+    return (rows.where(F.col("boro").isNotNull()).groupBy("boro")
+                .agg(F.count(F.lit(1)).alias("total"), F.countDistinct("precinct").alias("precincts")))
+
+
+def count_by_precinct_year(rows: DataFrame) -> DataFrame:
+    """Rows per (precinct, year), the trend behind the top-precincts chart."""
+    return _count_by(rows, "precinct", "year")
+
+
 def dataset_summary(view: DataFrame) -> DataFrame:
     """Year span, total rows and distinct boroughs and precincts of the whole view."""
     return view.agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"),
@@ -258,6 +269,12 @@ SELECT coalesce((SELECT month_name FROM {_F} WHERE month_name IS NOT NULL
 KPI_COUNTS_SQL = f"""
 SELECT count(*) AS total, count(DISTINCT boro) AS boroughs, count(DISTINCT precinct) AS precincts FROM {_F}"""
 
+KPI_COUNTS_BY_BOROUGH_SQL = f"""
+SELECT boro, count(*) AS total, count(DISTINCT precinct) AS precincts FROM {_F} GROUP BY boro"""
+
+COUNT_BY_PRECINCT_YEAR_SQL = f"""
+SELECT precinct, year, count(*) AS count FROM {_F} WHERE precinct IS NOT NULL GROUP BY precinct, year"""
+
 DATASET_SUMMARY_SQL = f"""
 SELECT min(year) AS min_year, max(year) AS max_year, count(*) AS total_rows,
   count(DISTINCT boro) AS boroughs, count(DISTINCT precinct) AS precincts

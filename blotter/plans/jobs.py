@@ -17,7 +17,7 @@ from blotter.operators import (
 )
 from blotter.operators import refresh as refresh_ops
 from blotter.plans import dashboard, etl
-from blotter.schemas import CLEAN_SCHEMA
+from blotter.schemas import CLEAN_SCHEMA, RECORD_FIELDS
 from blotter.session import read_table, scratch_path, spread, table_path
 from blotter.sources import csv, feed
 from blotter.streaming.ingest import IncidentStream
@@ -173,6 +173,16 @@ def kpi_counts(spark, tables_dir):
     return reports.kpi_counts(filtered(spark, tables_dir))
 
 
+def kpi_counts_by_borough(spark, tables_dir):
+    """Headline counts for each borough the filter can select, in one pass."""
+    return reports.kpi_counts_by_borough(filtered(spark, tables_dir))
+
+
+def count_by_precinct_year(spark, tables_dir):
+    """Filtered incidents per precinct and year."""
+    return reports.count_by_precinct_year(filtered(spark, tables_dir))
+
+
 def peak_hour(spark, tables_dir):
     return reports.peak_hour(filtered(spark, tables_dir))
 
@@ -375,7 +385,8 @@ def etl_full_load(spark, tables_dir):
 
 def refresh_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records of the quarterly refresh, numbered in paging order."""
-    records = feed.number_records(feed.paged_records(feed_pages(spark, tables_dir)))
+    # Only the known fields reach the tables, so skip looking for other ones.
+    records = feed.number_records(feed.paged_records(feed_pages(spark, tables_dir), fields=list(RECORD_FIELDS)))
     return refresh_ops.clean_refresh(records.drop("shard", "page_offset", "record_pos"))
 
 
