@@ -20,9 +20,6 @@ WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                     + "".join(chr(c) for c in range(0x2000, 0x200B))
                     + "\u2028\u2029\u202f\u205f\u3000")
 
-# A word starts at every letter preceded by a non-letter.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
-
 # Whole-value placeholders that mean "no value", matched after title-casing.
 NULL_SENTINELS = ("(Null)", "Unknown", "U", "", "None", "Na", "N/A", "nan")
 
@@ -39,6 +36,15 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
+# Private-use characters used while title-casing: MARK plus a space is put
+# before every word-starting letter that follows a non-space non-letter, so
+# Spark's initcap (which starts words after spaces only) capitalises it; any
+# MARK already in the text is first escaped as MARK ESCAPE and restored after.
+_MARK = "\ue000"
+_ESCAPE = "\ue001"
+_WORD_AFTER_OTHER = r"[^\p{L} ]\p{L}"
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of each word and lower-case the rest.
 
@@ -46,24 +52,17 @@ def title_case(c: Column | str) -> Column:
     so ``GROCERY/BODEGA`` gives ``Grocery/Bodega`` and ``1st`` gives ``1St``.
     Non-letters are unchanged; null stays null.
 
-    Values where every letter that starts a word follows a space or starts
-    the value (text without letters included) go through Spark's
-    ``initcap``, which agrees with the rule there; only the rest
-    (``Grocery/Bodega``, ``(Null)``) take the slower split-and-join path.
+    Spark's ``initcap`` starts words only after spaces, which agrees with the
+    rule whenever no letter follows another non-letter; other values get a
+    marked space before each such letter, go through ``initcap``, and lose
+    the marks again.  Everything stays in generated JVM code.
     """
     c = _col(c)
-    return F.when(~c.rlike(r"[^\p{L} ]\p{L}"), F.initcap(c)).otherwise(_title_words(c))
-
-
-def _title_words(c: Column) -> Column:
-    pieces = F.split(c, _WORD_START)
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ),
-        "",
-    )
+    escaped = F.replace(c, F.lit(_MARK), F.lit(_MARK + _ESCAPE))
+    marked = F.regexp_replace(escaped, r"([^\p{L} ])(?=\p{L})", "$1" + _MARK + " ")
+    unmarked = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    restored = F.replace(unmarked, F.lit(_MARK + _ESCAPE), F.lit(_MARK))
+    return F.when(~c.rlike(_WORD_AFTER_OTHER), F.initcap(c)).otherwise(restored)
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -145,3 +145,24 @@ def test_normalize_column_names_twice_is_stable(spark):
     once = cleaning.normalize_column_names(df)
     assert once.columns == ["SRC_ORDER", "X_COORD_CD", "Latitude", "Longitude"]
     assert cleaning.normalize_column_names(once).columns == once.columns
+
+
+def _word_rule(s: str) -> str:
+    """The title-case rule written out: a letter after a non-letter (or first) is upper-cased."""
+    out, after_letter = [], False
+    for ch in s:
+        out.append((ch.lower() if after_letter else ch.upper()) if ch.isalpha() else ch)
+        after_letter = ch.isalpha()
+    return "".join(out)
+
+
+# Made-up strings mixing letters, separators and the private-use characters
+# U+E000 and U+E001 that title-casing uses internally.
+tricky_text = st.text(alphabet="abXY\u00e9\u00c412 /-'\t\ue000\ue001", max_size=25)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(tricky_text, min_size=1, max_size=20))
+def test_title_case_follows_the_word_rule_with_private_use_characters(spark, values):
+    got = _apply(spark, values, text.title_case)
+    assert got == [_word_rule(v) for v in values]
