@@ -39,9 +39,19 @@ def as_table_values(clean: DataFrame) -> DataFrame:
         "latitude", "longitude")
 
 
-def stored_incidents(incidents: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per stored key (copies collapse) with its location's values, null when none."""
-    inc = incidents.where(F.col("incident_key").isNotNull()).dropDuplicates(["incident_key"])
+def stored_incidents(incidents: DataFrame, locations: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per stored key (copies collapse) with its location's values, null when none.
+
+    With ``keys`` only those incidents are looked up: incidents are cut to the
+    keys and locations to their ids before the join, so a refresh touching a
+    small share of the keys does not shuffle the whole tables.
+    """
+    inc = incidents.where(F.col("incident_key").isNotNull())
+    if keys is not None:
+        inc = inc.join(keys.select("incident_key").distinct(), "incident_key", "left_semi")
+        locations = locations.join(inc.select("location_id").where(F.col("location_id").isNotNull()),
+                                   "location_id", "left_semi")
+    inc = inc.dropDuplicates(["incident_key"])
     salt = F.pmod(F.xxhash64("incident_key"), F.lit(NULL_KEY_BUCKETS))
     inc = inc.withColumn("_join_key", F.coalesce(F.col("location_id"), salt))
     loc = locations.select(F.col("location_id").alias("_loc_id"), *LOCATION_VALUES)
@@ -55,9 +65,9 @@ def _null_safe_differs(a: Column, b: Column) -> Column:
 
 def change_summary(incidents: DataFrame, locations: DataFrame, refresh: DataFrame) -> DataFrame:
     """Each refresh key as new, changed or unchanged, naming the changed columns."""
-    stored = stored_incidents(incidents, locations).select(
-        "incident_key", *[F.col(c).alias(f"_old_{c}") for c in COMPARED], F.lit(True).alias("_known"))
     fresh = as_table_values(refresh).select("incident_key", *COMPARED)
+    stored = stored_incidents(incidents, locations, keys=fresh).select(
+        "incident_key", *[F.col(c).alias(f"_old_{c}") for c in COMPARED], F.lit(True).alias("_known"))
     both = fresh.join(stored, "incident_key", "left")
     diffs = F.array_compact(F.array(*[
         F.when(_null_safe_differs(F.col(c), F.col(f"_old_{c}")), F.lit(c)) for c in COMPARED]))
