@@ -170,6 +170,7 @@ def dataset_summary(spark, tables_dir):
 
 
 def kpi_counts(spark, tables_dir):
+    """Total filtered rows and distinct boroughs and precincts among them."""
     return reports.kpi_counts(filtered(spark, tables_dir))
 
 
@@ -184,70 +185,87 @@ def count_by_precinct_year(spark, tables_dir):
 
 
 def peak_hour(spark, tables_dir):
+    """The most frequent hour of the filtered rows as HH:00, or N/A."""
     return reports.peak_hour(filtered(spark, tables_dir))
 
 
 def peak_month(spark, tables_dir):
+    """The most frequent month name of the filtered rows, or N/A."""
     return reports.peak_month(filtered(spark, tables_dir))
 
 
 def count_by_year(spark, tables_dir):
+    """Filtered rows per year."""
     return reports.count_by_year(filtered(spark, tables_dir))
 
 
 def count_by_borough(spark, tables_dir):
+    """Filtered rows per borough."""
     return reports.count_by_borough(filtered(spark, tables_dir))
 
 
 def count_by_month(spark, tables_dir):
+    """Filtered rows per month name, all twelve months, empty ones null."""
     return reports.count_by_month(filtered(spark, tables_dir))
 
 
 def count_by_hour(spark, tables_dir):
+    """Filtered rows per hour of day."""
     return reports.count_by_hour(filtered(spark, tables_dir))
 
 
 def count_by_weekday(spark, tables_dir):
+    """Filtered rows per weekday, all seven days, empty ones null."""
     return reports.count_by_weekday(filtered(spark, tables_dir))
 
 
 def count_by_year_borough(spark, tables_dir):
+    """Filtered rows per year and borough."""
     return reports.count_by_year_borough(filtered(spark, tables_dir))
 
 
 def count_by_weekday_hour(spark, tables_dir):
+    """Filtered rows per weekday and hour, for a heat map."""
     return reports.count_by_weekday_hour(filtered(spark, tables_dir))
 
 
 def count_by_year_month(spark, tables_dir):
+    """Monthly series of filtered rows from the first to the last month, gaps zero."""
     return reports.count_by_year_month(filtered(spark, tables_dir))
 
 
 def year_over_year_change(spark, tables_dir):
+    """Filtered rows per year with the previous year's count and the relative change."""
     return reports.year_over_year_change(filtered(spark, tables_dir))
 
 
 def borough_share(spark, tables_dir):
+    """Each borough's count and share of the filtered rows."""
     return reports.borough_share(filtered(spark, tables_dir))
 
 
 def location_type_share(spark, tables_dir):
+    """Count and share per location type, shown as Indoors / Outdoors."""
     return reports.location_type_share(filtered(spark, tables_dir))
 
 
 def top_location_classes(spark, tables_dir):
+    """The eight most frequent location classes among filtered rows."""
     return reports.top_location_classes(filtered(spark, tables_dir))
 
 
 def top_precincts(spark, tables_dir):
+    """The fifteen precincts with most filtered rows, labelled Precinct N."""
     return reports.top_precincts(filtered(spark, tables_dir))
 
 
 def top_classes_per_borough(spark, tables_dir):
+    """The three most frequent location classes in each borough."""
     return reports.top_classes_per_borough(filtered(spark, tables_dir))
 
 
 def map_density_grid(spark, tables_dir):
+    """Geocoded filtered rows per cell of 0.01 by 0.01 degrees."""
     return reports.map_density_grid(views.filter_geocoded(filtered(spark, tables_dir)))
 
 
