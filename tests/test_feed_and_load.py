@@ -54,6 +54,14 @@ def test_paging_fails_when_a_needed_page_only_failed(spark):
         feed.paged_records(pages, fields=["incident_key"]).collect()
 
 
+def test_paging_fails_on_an_unreadable_page(spark):
+    pages = _feed(spark, [(0, 0, 0, 0, 200, ["1", "2"]), (1, 0, 2, 1, 200, ["3"])])
+    pages = pages.withColumn("body", F.when(F.col("fetch_id") == 0, F.lit("[{\"incident_key\": ")).otherwise(
+        F.col("body")))  # a made-up truncated body
+    with pytest.raises(Exception, match="not a JSON array"):
+        feed.paged_records(pages, fields=["incident_key"]).collect()
+
+
 def test_empty_source_gives_schema_and_no_rows(spark):
     out = feed.paged_records(_feed(spark, []), fields=list(feed.PAGE_FIELDS))
     assert out.count() == 0 and "incident_key" in out.columns
