@@ -131,14 +131,15 @@ def dedup_by_key(df: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame
     return first_per_group(df.withColumn(key, text.strip_ws(key)), [key], [F.col(order)])
 
 
-def chronological_order(date_col: str = "occur_date", order: str = ORDER) -> list[Column]:
+def chronological_order(date_col: str = "occur_date", order=ORDER) -> list[Column]:
     """Sort order of clean rows: date ascending with null dates last, then arrival."""
-    return [F.col(date_col).asc_nulls_last(), F.col(order).asc()]
+    arrival = [order] if isinstance(order, str) else list(order)
+    return [F.col(date_col).asc_nulls_last()] + [F.col(c).asc() for c in arrival]
 
 
-def sort_chronologically(df: DataFrame) -> DataFrame:
+def sort_chronologically(df: DataFrame, order=ORDER) -> DataFrame:
     """Order rows by date (nulls last), ties in arrival order."""
-    return df.orderBy(*chronological_order())
+    return df.orderBy(*chronological_order(order=order))
 
 
 def clean_steps(df: DataFrame) -> DataFrame:
@@ -167,19 +168,23 @@ def clean_steps(df: DataFrame) -> DataFrame:
     return derive_time_features(canonicalize_borough(nulled))
 
 
-def clean_records(df: DataFrame, sort: bool = True) -> DataFrame:
+def clean_records(df: DataFrame, sort: bool = True, order=ORDER) -> DataFrame:
     """Run all cleaning steps: one typed row per normalised incident key.
 
-    ``df`` needs ``src_order``, ``incident_key``, ``occur_date`` and
-    ``occur_time``; other raw columns are cleaned when present and extra ones
-    are kept.  ``sort=False`` leaves out the final chronological sort for
-    consumers that do not need it (it costs a range shuffle).
+    ``df`` needs the arrival-order column(s) ``order`` (``src_order`` by
+    default; records read page by page can use shard, page offset and place
+    in the page directly), ``incident_key``, ``occur_date`` and
+    ``occur_time``; other raw columns are cleaned when present and extra
+    ones are kept.  ``sort=False`` leaves out the final chronological sort
+    for consumers that do not need it (it costs a range shuffle).
     """
-    missing = {ORDER, KEY, "occur_date", "occur_time"} - set(df.columns)
+    arrival = [order] if isinstance(order, str) else list(order)
+    missing = set(arrival) | {KEY, "occur_date", "occur_time"}
+    missing -= set(df.columns)
     if missing:
         raise ValueError(f"raw records lack required columns: {sorted(missing)}")
-    out = first_per_group(clean_steps(df), [KEY], [F.col(ORDER)])
-    return sort_chronologically(out) if sort else out
+    out = first_per_group(clean_steps(df), [KEY], [F.col(c) for c in arrival])
+    return sort_chronologically(out, arrival) if sort else out
 
 
 # ---------------------------------------------------------------------------

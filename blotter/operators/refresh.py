@@ -23,9 +23,12 @@ COMPARED = ("occur_date", "occur_time", "boro", "precinct", "loc_of_occur_desc",
 MERGED_COLUMNS = ("incident_key", "location_id") + INCIDENT_VALUES + LOCATION_VALUES
 
 
-def clean_refresh(records: DataFrame) -> DataFrame:
-    """Clean numbered refresh records (``src_order`` set) and keep rows with a key."""
-    clean = cleaning.clean_records(records, sort=False)
+PAGE_ORDER = ("shard", "page_offset", "record_pos")
+
+
+def clean_refresh(records: DataFrame, order=PAGE_ORDER) -> DataFrame:
+    """Clean paged refresh records (first arrival by ``order`` wins) and keep rows with a key."""
+    clean = cleaning.clean_records(records, sort=False, order=order)
     return clean.where(F.col("incident_key").isNotNull())
 
 

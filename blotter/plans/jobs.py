@@ -402,10 +402,11 @@ def etl_full_load(spark, tables_dir):
 
 
 def refresh_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean records of the quarterly refresh, numbered in paging order."""
-    # Only the known fields reach the tables, so skip looking for other ones.
-    records = feed.number_records(feed.paged_records(feed_pages(spark, tables_dir), fields=list(RECORD_FIELDS)))
-    return refresh_ops.clean_refresh(records.drop("shard", "page_offset", "record_pos"))
+    """Clean records of the quarterly refresh, first arrival in paging order per key."""
+    # Only the known fields reach the tables, so skip looking for other ones.  Arrival
+    # order is (shard, page_offset, record_pos); no global numbering is needed.
+    records = feed.paged_records(feed_pages(spark, tables_dir), fields=list(RECORD_FIELDS))
+    return refresh_ops.clean_refresh(records)
 
 
 def refresh_change_summary(spark, tables_dir):
