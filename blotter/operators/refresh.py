@@ -89,6 +89,13 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
     location id when they had one; keys without one get new ids above every
     id in use.  Other keys and unreferenced locations stay as stored.
     """
+    new_incidents, new_locations, _ = merge_refresh_with_view(incidents, locations, refresh)
+    return new_incidents, new_locations
+
+
+def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
+                            refresh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``merge_refresh``, plus the merged rows per key (incident and location values joined)."""
     stored = stored_incidents(incidents, locations)
     fresh = as_table_values(refresh)
     merged = stored.select("incident_key", F.col("location_id").alias("_old_id"),
@@ -111,7 +118,7 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
     refreshed_locations = result.where("_refreshed").select("location_id", *LOCATION_VALUES)
     kept_locations = locations.join(refreshed_locations.select("location_id"), "location_id", "left_anti")
     new_locations = kept_locations.select("location_id", *LOCATION_VALUES).unionByName(refreshed_locations)
-    return new_incidents, new_locations
+    return new_incidents, new_locations, result.select(*MERGED_COLUMNS)
 
 
 def merged_view(incidents: DataFrame, locations: DataFrame) -> DataFrame:

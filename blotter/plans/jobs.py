@@ -418,13 +418,13 @@ def refresh_change_summary(spark, tables_dir):
 
 def quarterly_refresh_upsert(spark, tables_dir):
     """Merge the refresh into the loaded tables, commit both together, return the merged view."""
-    incidents, locations = refresh_ops.merge_refresh(read_table(spark, tables_dir, "incidents"),
-                                                     read_table(spark, tables_dir, "locations"),
-                                                     refresh_records(spark, tables_dir))
+    incidents, locations, merged = refresh_ops.merge_refresh_with_view(
+        read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations"),
+        refresh_records(spark, tables_dir))
     store = etl.TableStore(spark, scratch_path(spark, "refreshed-store"))
     store.commit(store.stage(incidents, locations))
-    merged_incidents, merged_locations = store.tables()
-    return refresh_ops.merged_view(merged_incidents, merged_locations)
+    # The merged rows come from the same checkpointed copy both tables were cut from.
+    return merged
 
 
 # -- streaming ---------------------------------------------------------------
