@@ -81,6 +81,26 @@ def test_failure_report_pairs_earliest_later_success(spark):
     assert got == {0: (2, 2.5), 4: (None, None)}
 
 
+def test_failure_report_across_ranges_matches_brute_force(spark):
+    # Made-up request log: one page retried many times, with equal request times.
+    rows = [(i, 0, 0, (i // 3) * 1.5, 200 if i % 4 == 3 else 503, ["x"] if i % 4 == 3 else None)
+            for i in range(120)] + [(500 + i, 0, 2, i, 500, None) for i in range(5)]
+    pages = _feed(spark, rows)
+    want = {}
+    for f, s_, o, t, st, _ in rows:
+        if st != 200:
+            later = [(t2, f2) for f2, s2, o2, t2, st2, _ in rows if (s2, o2) == (s_, o) and st2 == 200 and t2 > t]
+            first = min(later) if later else None
+            want[f] = (first[1], first[0] - t) if first else (None, None)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["fetch_id"]: (r["retried_by"], r["retry_delay_seconds"])
+               for r in feed.fetch_failure_report(pages).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == want
+
+
 def test_resumed_fetch_equals_one_fetch_and_skips_done_pages(spark, sf001):
     pages = read_table(spark, sf001, "feed_pages")
     mid = pages.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
