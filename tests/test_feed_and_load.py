@@ -105,10 +105,12 @@ def test_resumed_fetch_equals_one_fetch_and_skips_done_pages(spark, sf001):
     pages = read_table(spark, sf001, "feed_pages")
     mid = pages.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
     fetch = feed.ResumableFetch(spark, scratch_path(spark, "fetch-test"))
-    first = fetch.run(pages.where(F.unix_micros("requested_at") <= mid))
+    first = fetch.run(pages.where(F.unix_micros("requested_at") <= mid), pages_per_commit=3)
+    assert fetch.progress().select("run").distinct().count() == -(-first // 3)
     second = fetch.run(pages)
     assert first > 0 and second > 0
     assert fetch.run(pages) == 0
+    assert fetch.progress().count() == first + second
     assert rows_of_spark(fetch.result()) == rows_of_sql(duck(sf001), feed.SOURCE_PAGED_API_SQL)
 
 
