@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from blotter.operators import audits, cleaning, modelling, ordering, validation
-from blotter.schemas import CLEAN_SCHEMA
+from blotter.schemas import CLEAN_SCHEMA, INCIDENTS_SCHEMA, LOCATIONS_SCHEMA
 from blotter.session import materialize
 from blotter.sources import csv
 
@@ -73,6 +73,13 @@ class TableStore:
         incidents.write.parquet(target.incidents_path)
         return target
 
+    def reset(self) -> TableVersion:
+        """Commit a version holding both tables empty, with their declared column types."""
+        staged = self.stage(self.spark.createDataFrame([], INCIDENTS_SCHEMA),
+                            self.spark.createDataFrame([], LOCATIONS_SCHEMA))
+        self.commit(staged)
+        return staged
+
     def commit(self, staged: TableVersion) -> None:
         """Make a staged version the current one."""
         self.spark.range(1).select(F.lit(staged.version).alias("version"),

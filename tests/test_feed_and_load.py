@@ -123,6 +123,18 @@ def test_load_guard_thresholds(spark):
     assert etl.load_guard(spark, f"{base}/t101").first()["loaded"] is True
 
 
+def test_reset_store_has_typed_empty_tables(spark):
+    from blotter.schemas import INCIDENTS_SCHEMA, LOCATIONS_SCHEMA
+    store = etl.TableStore(spark, scratch_path(spark, "reset"))
+    assert store.current() is None
+    store.reset()
+    inc, loc = store.tables()
+    assert inc.count() == 0 and loc.count() == 0
+    assert [f.dataType for f in inc.schema] == [f.dataType for f in INCIDENTS_SCHEMA]
+    assert [f.dataType for f in loc.schema] == [f.dataType for f in LOCATIONS_SCHEMA]
+    assert etl.load_guard(spark, store.current().incidents_path).first()["loaded"] is False
+
+
 def test_full_load_then_skip(spark, sf0001):
     target = scratch_path(spark, "etl-test")
     raw = jobs.raw_records(spark, sf0001)
