@@ -28,23 +28,25 @@ def _orphans(incidents: DataFrame, locations: DataFrame) -> DataFrame:
     return incidents.where(F.col("location_id").isNotNull()).join(ids, "location_id", "left_anti")
 
 
-def _one(df: DataFrame, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+def _key_rules(df: DataFrame, column: str, null_rule: str, repeated_rule: str) -> DataFrame:
+    """Rows with a null key and key values held by more than one row, from one grouped pass."""
+    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    key = F.col(column)
+    stats = per_key.agg(
+        F.coalesce(F.sum(F.when(key.isNull(), F.col("_rows"))), F.lit(0)).alias("_null"),
+        F.count(F.when(key.isNotNull() & (F.col("_rows") > 1), 1)).alias("_repeated"))
+    return stats.select(F.inline(F.array(
+        F.struct(F.lit(null_rule).alias("rule"), F.col("_null").cast("bigint").alias("violations")),
+        F.struct(F.lit(repeated_rule).alias("rule"), F.col("_repeated").cast("bigint").alias("violations")))))
 
 
 def check_key_constraints(incidents: DataFrame, locations: DataFrame) -> DataFrame:
     """Five rows (rule, violations); all zero when the keys hold."""
-    parts = [
-        _one(incidents.where(F.col("incident_key").isNull()), "incidents_key_null"),
-        _one(_repeated_values(incidents, "incident_key"), "incidents_key_repeated"),
-        _one(locations.where(F.col("location_id").isNull()), "locations_id_null"),
-        _one(_repeated_values(locations, "location_id"), "locations_id_repeated"),
-        _one(_orphans(incidents, locations), "incidents_location_orphan"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    orphans = _orphans(incidents, locations).agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit("incidents_location_orphan").alias("rule"), "violations")
+    return (_key_rules(incidents, "incident_key", "incidents_key_null", "incidents_key_repeated")
+            .unionByName(_key_rules(locations, "location_id", "locations_id_null", "locations_id_repeated"))
+            .unionByName(orphans))
 
 
 def key_violation_rows(incidents: DataFrame, locations: DataFrame) -> DataFrame:
