@@ -10,7 +10,6 @@ that write tables run those writes first and return what they read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators import (
     audits, cleaning, modelling, ordering, reports, sampling, sketches, validation, views,
