@@ -98,9 +98,11 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
     """As ``merge_refresh``, plus the merged rows per key (incident and location values joined)."""
     stored = stored_incidents(incidents, locations)
     fresh = as_table_values(refresh)
-    merged = stored.select("incident_key", F.col("location_id").alias("_old_id"),
-                           *[F.col(c).alias(f"_old_{c}") for c in INCIDENT_VALUES + LOCATION_VALUES]) \
-        .join(fresh.withColumn("_fresh", F.lit(True)), "incident_key", "full_outer")
+    # Joined once; the new ids and both tables are cut from this copy.
+    merged = materialize(
+        stored.select("incident_key", F.col("location_id").alias("_old_id"),
+                      *[F.col(c).alias(f"_old_{c}") for c in INCIDENT_VALUES + LOCATION_VALUES])
+              .join(fresh.withColumn("_fresh", F.lit(True)), "incident_key", "full_outer"))
     in_refresh = F.col("_fresh").isNotNull()
     needs_id = merged.where(in_refresh & F.col("_old_id").isNull()).select("incident_key")
     top = F.greatest(
@@ -111,9 +113,9 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
         "location_id", F.coalesce("_old_id", "_new_id"))
     values = {c: F.when(in_refresh, F.col(c)).otherwise(F.col(f"_old_{c}"))
               for c in INCIDENT_VALUES + LOCATION_VALUES}
-    # Both tables are cut from this one copy, so they agree on every id.
-    result = materialize(merged.select("incident_key", "location_id", *[values[c].alias(c) for c in values],
-                                       in_refresh.alias("_refreshed")))
+    # Built from checkpointed rows and ids, so every read of it gives the same ids.
+    result = merged.select("incident_key", "location_id", *[values[c].alias(c) for c in values],
+                           in_refresh.alias("_refreshed"))
     new_incidents = result.select("incident_key", "location_id", *INCIDENT_VALUES)
     refreshed_locations = result.where("_refreshed").select("location_id", *LOCATION_VALUES)
     kept_locations = locations.join(refreshed_locations.select("location_id"), "location_id", "left_anti")

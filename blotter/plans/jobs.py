@@ -17,7 +17,7 @@ from blotter.operators import (
 from blotter.operators import refresh as refresh_ops
 from blotter.plans import dashboard, etl
 from blotter.schemas import CLEAN_SCHEMA, RECORD_FIELDS
-from blotter.session import read_table, scratch_path, spread, table_path
+from blotter.session import materialize, read_table, scratch_path, spread, table_path
 from blotter.sources import csv, feed
 from blotter.streaming.ingest import IncidentStream
 
@@ -405,7 +405,8 @@ def refresh_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Only the known fields reach the tables, so skip looking for other ones.  Arrival
     # order is (shard, page_offset, record_pos); no global numbering is needed.
     records = feed.paged_records(feed_pages(spark, tables_dir), fields=list(RECORD_FIELDS))
-    return refresh_ops.clean_refresh(records)
+    # Cleaned once: the comparisons and the merge read these rows several times.
+    return materialize(refresh_ops.clean_refresh(records))
 
 
 def refresh_change_summary(spark, tables_dir):
