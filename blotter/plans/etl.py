@@ -124,7 +124,8 @@ def etl_full_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
         csv.write_snapshot(cleaning.sort_chronologically(clean), f"{target}/snapshots/{run}/clean")
         clean.where(F.col("incident_key").isNull()).write.parquet(f"{target}/quarantine/{run}")
         numbered = ordering.assign_sequential_id(clean.where(F.col("incident_key").isNotNull()))
-        staged = store.stage(modelling.build_incidents(numbered), modelling.build_locations(numbered))
+        # clean_records leaves one row per key, so the split needs no second de-duplication.
+        staged = store.stage(modelling.build_incidents(numbered, dedup=False), modelling.build_locations(numbered))
         checks = validation.check_key_constraints(spark.read.parquet(staged.incidents_path),
                                                   spark.read.parquet(staged.locations_path))
         broken = checks.where(F.col("violations") > 0).collect()
