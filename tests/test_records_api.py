@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from blotter.schemas import RECORD_FIELDS
@@ -52,3 +54,54 @@ def test_saved_page_files(spark, sf001):
     df = feed.page_file_records(spark, folder)
     assert df.select("page_file").distinct().count() == n_pages
     assert "geo_cell" in df.columns and df.where("incident_key IS NULL").count() == 0
+
+
+class _Response:
+    def __init__(self, payload):
+        self.payload = payload
+
+    def __enter__(self):
+        import io
+        return io.StringIO(__import__("json").dumps(self.payload))
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_fetcher_requests_pages_and_counts(spark, monkeypatch):
+    import urllib.error
+    import urllib.parse
+    seen = []
+    # Made-up API answers: 5 records, served 2 per page.
+    records = [{"INCIDENT_KEY": str(i), "Latitude": 40.5 + i, "flag": True} for i in range(5)]
+
+    def fake_urlopen(request, timeout):
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(request.full_url).query))
+        seen.append(query)
+        if "$select" in query:
+            return _Response([{"count": "5"}])
+        if int(query["$offset"]) > 10:
+            raise urllib.error.HTTPError(request.full_url, 500, "server error", {}, None)
+        start, limit = int(query["$offset"]), int(query["$limit"])
+        return _Response(records[start:start + limit])
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", fake_urlopen)
+    fetcher = api.HttpPageFetcher({"url": "https://records.example/resource", "app_token": "made-up-token",
+                                   "order": ":id", "timeout": "5"})
+    assert fetcher.count() == 5
+    assert [r["INCIDENT_KEY"] for r in fetcher.page(2, 2)] == ["2", "3"]
+    assert seen[-1] == {"$limit": "2", "$offset": "2", "$order": ":id", "$$app_token": "made-up-token"}
+
+    reader = api.RecordsApiReader(_api_schema(), {"url": "https://records.example/resource", "page_size": "2"})
+    parts = reader.partitions()
+    assert [(p.offset, p.last) for p in parts] == [(0, False), (2, False), (4, True)]
+    rows = [row for p in parts for row in reader.read(p)]
+    assert [(r[0], r[1], r[2]) for r in rows] == [(0, 0, "0"), (0, 1, "1"), (2, 0, "2"), (2, 1, "3"), (4, 0, "4")]
+    assert rows[0][api.RECORD_FIELDS.index("latitude") + 2] == "40.5"
+    with pytest.raises(urllib.error.HTTPError):
+        list(reader.read(api.PageRange(12, 2, False)))
+
+
+def _api_schema():
+    from pyspark.sql.types import _parse_datatype_string
+    return _parse_datatype_string(api.RecordsApiSource({}).schema())
