@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from blotter.operators.cleaning import clean_steps, first_per_group
-from blotter.schemas import RECORD_FIELDS
+from blotter.schemas import CLEAN_SCHEMA, RECORD_FIELDS
 from blotter.sources.feed import explode_records
 
 FEED_SCHEMA = T.StructType([
@@ -36,6 +36,12 @@ FEED_SCHEMA = T.StructType([
 CLEAN_COLUMNS = tuple(c for c in RECORD_FIELDS if c != "incident_key") + (
     "year", "month", "month_name", "day_of_week", "hour")
 
+INCIDENT_SCHEMA = T.StructType(
+    [CLEAN_SCHEMA["incident_key"]] + [CLEAN_SCHEMA[c] for c in CLEAN_COLUMNS]
+    + [T.StructField("fetch_id", T.LongType()), T.StructField("record_pos", T.IntegerType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("boro", T.StringType()),
+                              T.StructField("count", T.LongType())])
+
 
 def page_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming responses from Parquet files at ``source`` (a folder or a glob)."""
@@ -105,13 +111,17 @@ class IncidentStream:
 
     def incidents(self) -> DataFrame:
         """One row per key: the clean columns of its first record, with fetch_id and record_pos."""
-        rows = self.spark.read.parquet(self.table)
+        rows = _exists(self.spark, self.table)
+        if rows is None:
+            return self.spark.createDataFrame([], INCIDENT_SCHEMA)
         latest = first_per_group(rows, ["incident_key"], [F.col("batch").desc()])
         return latest.select("incident_key", *CLEAN_COLUMNS, "fetch_id", "record_pos")
 
     def counts(self) -> DataFrame:
         """Incidents per (year, borough), each key counted once with its first record's values."""
-        changes = self.spark.read.parquet(self.count_changes)
+        changes = _exists(self.spark, self.count_changes)
+        if changes is None:
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
         return (changes.groupBy("year", "boro").agg(F.sum("change").cast("bigint").alias("count"))
                        .where(F.col("count") > 0))
 

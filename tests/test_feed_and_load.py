@@ -175,6 +175,15 @@ def test_refresh_upsert_is_idempotent(spark, sf001):
     assert changes == {"unchanged"}
 
 
+def test_stream_over_no_pages_is_empty(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir=os.path.dirname(scratch_path(spark, "x")))
+    _feed(spark, [(0, 0, 0, 0, 503, None)]).coalesce(1).write.parquet(f"{landing}/part1")
+    stream = IncidentStream(spark, scratch_path(spark, "empty-stream"))
+    stream.run(f"{landing}/*/*.parquet")
+    assert stream.incidents().count() == 0 and stream.counts().count() == 0
+    assert stream.incidents().columns[-2:] == ["fetch_id", "record_pos"]
+
+
 def test_stream_resumes_without_loss_or_duplicates(spark, sf001):
     pages = read_table(spark, sf001, "feed_pages")
     landing = tempfile.mkdtemp(prefix="landing-", dir=os.path.dirname(scratch_path(spark, "x")))
