@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_copies, language, packing, tokens, toxicity, url_rules
+from blotter.llm import exact_copies, language, near_copies, packing, tokens, toxicity, url_rules
 from blotter.session import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -62,3 +62,8 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, url_rules.parse_rules(spark, URL_RULES)).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it stays."""
+    return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"))
