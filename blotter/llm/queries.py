@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_copies, language, near_copies, packing, tokens, toxicity, url_rules
+from blotter.llm import (
+    exact_copies, language, near_copies, packing, repeated_passages, tokens, toxicity, url_rules,
+)
 from blotter.session import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -67,3 +69,8 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it stays."""
     return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages that occur more than once."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), digest_only=True)
