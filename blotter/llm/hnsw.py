@@ -1,0 +1,147 @@
+"""A hierarchical navigable small-world graph over unit vectors.
+
+Vectors enter, and queries run, many at a time: each step advances the beams
+of a whole block of queries with array operations.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+NEIGHBOURS = 12
+BLOCK = 512
+
+
+class SmallWorld:
+    """Layered neighbour lists; layer 0 holds every vector, each next layer about one in twelve."""
+
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None):
+        self.vectors = np.ascontiguousarray(vectors, np.float32)
+        self.layers = layers if layers is not None else []
+        if layers is None and len(vectors):
+            self._build()
+
+    def _build(self) -> None:
+        n, drawn = len(self.vectors), np.random.default_rng(11).random(len(self.vectors))
+        levels = np.minimum(-np.log(np.maximum(drawn, 1e-12)) / np.log(NEIGHBOURS), 6).astype(int)
+        levels[0] = max(levels.max(), 0)  # searches start from the first vector, on the top layer
+        self.layers = [np.full((n, NEIGHBOURS * (2 if k == 0 else 1)), -1, np.int32) for k in range(levels[0] + 1)]
+        start = 1
+        while start < n:
+            stop = min(n, start + min(start, BLOCK))
+            self._insert(np.arange(start, stop), levels)
+            start = stop
+
+    def _insert(self, new: np.ndarray, levels: np.ndarray) -> None:
+        entry = np.zeros((len(new), 1), np.int32)
+        for k in range(len(self.layers) - 1, -1, -1):
+            ids, sims = self.beam(self.vectors[new], entry, 40 if k == 0 else 16, k)
+            entry = ids[:, :4]
+            own = levels[new] >= k
+            if not own.any():
+                continue
+            here = new[own]
+            among = self.vectors[here] @ self.vectors[here].T
+            np.fill_diagonal(among, -np.inf)
+            top = np.argsort(-among, axis=1)[:, :NEIGHBOURS]
+            ids = np.concatenate([ids[own], np.where(np.isfinite(np.take_along_axis(among, top, 1)), here[top], -1)], 1)
+            sims = np.concatenate([sims[own], np.take_along_axis(among, top, 1)], 1)
+            chosen = self._diverse(ids, sims, self.layers[k].shape[1])
+            self.layers[k][here] = chosen
+            self._link_back(k, np.repeat(here, chosen.shape[1]), chosen.ravel())
+
+    def _link_back(self, k: int, sources: np.ndarray, targets: np.ndarray) -> None:
+        """Add the links target -> source, keeping the best lists that fit."""
+        sources, targets = sources[targets >= 0], targets[targets >= 0]
+        sims = np.einsum("nd,nd->n", self.vectors[sources], self.vectors[targets])
+        order = np.lexsort([-sims, targets])
+        sources, targets = sources[order], targets[order]
+        nodes, first, counts = np.unique(targets, return_index=True, return_counts=True)
+        place = np.arange(len(targets)) - np.repeat(first, counts)
+        fits = place < NEIGHBOURS
+        extra = np.full((len(nodes), NEIGHBOURS), -1, np.int32)
+        extra[np.repeat(np.arange(len(nodes)), counts)[fits], place[fits]] = sources[fits]
+        ids = np.concatenate([self.layers[k][nodes], extra], axis=1)
+        ids = _without_repeats(ids)
+        for at in range(0, len(nodes), 2048):
+            part = ids[at:at + 2048]
+            sims = np.einsum("nd,ncd->nc", self.vectors[nodes[at:at + 2048]], self.vectors[part])
+            sims[part < 0] = -np.inf
+            self.layers[k][nodes[at:at + 2048]] = self._diverse(part, sims, self.layers[k].shape[1])
+
+    def _diverse(self, ids: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
+        """Of each row's candidates, first those nearer to the vector than to one chosen before, then the nearest."""
+        order = np.argsort(-sims, axis=1)
+        ids, sims = np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
+        valid = np.isfinite(sims) & (ids >= 0)
+        near = self.vectors[ids]
+        mutual = near @ near.transpose(0, 2, 1)
+        chosen = np.zeros(ids.shape, bool)
+        for c in range(ids.shape[1]):
+            hidden = ((mutual[:, c] > sims[:, c, None]) & chosen).any(axis=1)
+            chosen[:, c] = valid[:, c] & ~hidden & (chosen.sum(axis=1) < most)
+        first = np.argsort(np.where(chosen, 0, np.where(valid, 1, 2)), axis=1, kind="stable")[:, :most]
+        picked = np.where(np.take_along_axis(valid, first, 1), np.take_along_axis(ids, first, 1), -1)
+        if picked.shape[1] < most:
+            picked = np.pad(picked, ((0, 0), (0, most - picked.shape[1])), constant_values=-1)
+        return picked.astype(np.int32)
+
+    def beam(self, queries: np.ndarray, entry: np.ndarray, width: int, layer: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest vectors met from ``entry``, best first, with their similarities."""
+        graph, count = self.layers[layer], len(queries)
+        ids = np.full((count, max(width, entry.shape[1])), -1, np.int32)
+        ids[:, :entry.shape[1]] = _without_repeats(entry)
+        sims = np.einsum("nd,ncd->nc", queries, self.vectors[ids])
+        sims[ids < 0] = -np.inf
+        seen = ids < 0
+        active = np.arange(count)
+        while len(active):
+            waiting = np.where(seen[active], -np.inf, sims[active])
+            pick = np.argpartition(-waiting, 3, axis=1)[:, :4] if waiting.shape[1] > 4 else np.argsort(-waiting, 1)
+            found = np.isfinite(np.take_along_axis(waiting, pick, 1))
+            busy = found.any(axis=1)
+            active, pick, found = active[busy], pick[busy], found[busy]
+            if not len(active):
+                break
+            rows = active[:, None]
+            seen[rows, pick] = True
+            near = np.where(found[:, :, None], graph[ids[rows, pick]], -1).reshape(len(active), -1)
+            near = _without_repeats(near)
+            near[(near[:, :, None] == ids[active][:, None, :]).any(axis=2)] = -1
+            new = np.einsum("nd,ncd->nc", queries[active], self.vectors[near])
+            new[near < 0] = -np.inf
+            all_sims = np.concatenate([sims[active], new], axis=1)
+            best = np.argpartition(-all_sims, ids.shape[1] - 1, axis=1)[:, :ids.shape[1]]
+            sims[active] = np.take_along_axis(all_sims, best, 1)
+            ids[active] = np.take_along_axis(np.concatenate([ids[active], near], axis=1), best, 1)
+            seen[active] = np.take_along_axis(np.concatenate([seen[active], near < 0], axis=1), best, 1)
+        order = np.argsort(-sims, axis=1)
+        return np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
+
+    def nearest(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Search from the top layer down, with a beam of ``width`` on the last."""
+        entry = np.zeros((len(queries), 1), np.int32)
+        for k in range(len(self.layers) - 1, 0, -1):
+            entry = self.beam(queries, entry, 8, k)[0][:, :4]
+        return self.beam(queries, entry, width, 0)
+
+    def around(self, query: np.ndarray, start: np.ndarray, least: float) -> np.ndarray:
+        """All vectors connected to ``start`` whose similarity to ``query`` is at least ``least``."""
+        met = np.zeros(len(self.vectors), bool)
+        met[start] = True
+        edge, found = start, [start]
+        while len(edge):
+            near = np.unique(self.layers[0][edge])
+            near = near[(near >= 0)]
+            near = near[~met[near]]
+            edge = near[self.vectors[near] @ query >= least]
+            met[near] = True
+            found.append(edge)
+        return np.concatenate(found)
+
+
+def _without_repeats(ids: np.ndarray) -> np.ndarray:
+    """Rows sorted, with repeated entries set to -1."""
+    ids = np.sort(ids, axis=1)
+    ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+    return ids

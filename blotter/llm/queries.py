@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    exact_copies, language, near_copies, packing, repeated_passages, tokens, toxicity, url_rules,
+    exact_copies, language, near_copies, packing, repeated_passages, similar_vectors, tokens, toxicity,
+    url_rules,
 )
 from blotter.session import read_table
 
@@ -74,3 +75,8 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without passages that occur more than once."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), digest_only=True)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return similar_vectors.similar_vector_groups(read_table(spark, tables_dir, "embeddings"))
