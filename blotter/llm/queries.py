@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    exact_copies, language, near_copies, packing, repeated_passages, similar_vectors, tokens, toxicity,
-    url_rules,
+    exact_copies, language, near_copies, packing, personal_data, repeated_passages, similar_vectors, tokens,
+    toxicity, url_rules,
 )
 from blotter.session import read_table
 
@@ -80,3 +80,9 @@ def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> Data
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return similar_vectors.similar_vector_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train_field(docs))
