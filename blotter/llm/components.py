@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import materialize
+from blotter.llm.store import stored
 
 
 def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -36,12 +36,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    links, before = materialize(links), None
+    links, before = stored(links, "links"), None
     while True:
         mark = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == before:
             break
         before = mark
-        links = materialize(_stars(_stars(links, True), False))
+        links = stored(_stars(_stars(links, True), False), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
 from blotter.llm.shingles import minhash, shingle_set
-from blotter.session import materialize
+from blotter.llm.store import stored
 
 COORDINATES = 64
 #: Coordinates in which a pair must collide.  At a similarity of 0.75, 48 are
@@ -52,17 +52,17 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, keep_shingles: bool
 
 
 def postings(classes: DataFrame) -> DataFrame:
-    """``token`` and ``doc``: the coordinate values under which a document can meet its partners.
+    """``token``, ``doc`` and ``n_shingles``: the coordinate values under which a document can meet its partners.
 
     A document needs ``COLLISIONS`` values that others share.  Of those, the
     ``COLLISIONS - 1`` most frequent are skipped: by the same order in every
     document, so a pair with enough collisions still shares one that is left.
     """
-    tokens = classes.select("doc", F.explode("signature").alias("token"))
+    tokens = classes.select("doc", "n_shingles", F.explode("signature").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     order = Window.partitionBy("doc").orderBy(F.col("n").desc(), "token")
     return tokens.join(shared, "token").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") >= COLLISIONS).select("token", "doc")
+        F.col("place") >= COLLISIONS).select("token", "doc", "n_shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
     what is similar, and takes those leaders out.  Lists whose documents have
     all come together are settled; the others get twice as many leaders in the
     next turn, until every pair of different components has been compared.
+    Sets whose sizes alone rule out the similarity are not.
     """
     links: list[DataFrame] = []
     components, leaders = None, 1
@@ -107,16 +108,19 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
         unsettled = marked.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
         marked = marked.join(unsettled.where("low < high").select("token"), "token", "left_semi")
         order = Window.partitionBy("token").orderBy(F.xxhash64("doc"), "doc")
-        marked = materialize(marked.withColumn("place", F.row_number().over(order)))
+        marked = stored(marked.withColumn("place", F.row_number().over(order)), "lists")
         lead = marked.where(F.col("place") <= leaders).select(
-            "token", F.col("doc").alias("leader"), F.col("component_id").alias("its"), F.col("place").alias("first"))
-        pairs = materialize(marked.join(lead, "token").where("place > first and component_id <> its").select(
-            F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct())
+            "token", F.col("doc").alias("leader"), F.col("component_id").alias("its"), F.col("place").alias("first"),
+            F.col("n_shingles").alias("n"))
+        part, whole = SIMILARITY
+        alike = whole * F.least("n", "n_shingles") >= part * F.greatest("n", "n_shingles")
+        pairs = stored(marked.join(lead, "token").where("place > first and component_id <> its").where(alike).select(
+            F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
             break
-        links.append(materialize(_confirmed(pairs, sets)))
-        components = materialize(connected_components(reduce(DataFrame.unionByName, links)))
-        lists = marked.where(F.col("place") > leaders).select("token", "doc")
+        links.append(stored(_confirmed(pairs, sets), "links"))
+        components = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
+        lists = marked.where(F.col("place") > leaders).select("token", "doc", "n_shingles")
         leaders *= 2
     if components is None:
         components = lists.select(F.col("doc").alias("node"), F.col("doc").alias("component_id")).limit(0)
@@ -135,17 +139,17 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     fewer words than a shingle have all of them as one; null and empty texts
     stand alone.  Ids are integers; rows without one are returned as kept.
     """
-    signed = materialize(signatures(docs, id_col, text_col))
+    signed = stored(signatures(docs, id_col, text_col), "signatures")
     same_set = ["n_shingles", "set_hash"]
     classes = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(
         F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"))
-    classes = materialize(classes)
-    lists = materialize(postings(classes))
+    lists = stored(postings(classes), "postings")
     wanted = lists.select(F.col("doc").alias(id_col)).distinct()
-    sets = materialize(signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col,
-                                  keep_shingles=True).select("doc", "signature", "shingles").dropDuplicates(["doc"]))
+    again = signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, True)
+    sets = stored(again.select("doc", "signature", "shingles"), "sets").dropDuplicates(["doc"])
     components = linked_components(lists, sets)
-    known = classes.select(*same_set, F.col("doc").alias("node")).join(components, "node", "left").select(
+    least = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("node"))
+    known = least.join(components, "node", "left").select(
         *same_set, F.coalesce("component_id", "node").alias("component_id"))
     return signed.select("doc", *same_set).join(known, same_set, "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),

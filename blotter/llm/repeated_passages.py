@@ -6,7 +6,7 @@ work small: every such string contains one sampled position, at the same
 place in each of its copies.  Sampled positions are named by the string that
 follows them, and only positions whose name occurs again go on: first to the
 name of everything that their strings span, then, where that is unique, to
-the names of the single strings.  Names are 64-bit fingerprints, which every
+what 16 neighbouring strings have in common, and last to single strings.  Names are 64-bit fingerprints, which every
 task computes alike, so no suffix is ever sorted or sent over the network.
 """
 
@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.shingles import mix, powers
-from blotter.session import scratch_path
+from blotter.llm.store import stored
 
 LENGTH = 400
 #: Bytes that name a sampled position.
 SAMPLED = 200
+#: Neighbouring strings that are first judged by the bytes they have in common.
+TOGETHER = 16
 _UINT = np.uint64
 _BYTES = mix(np.arange(1, 257, dtype=_UINT) * _UINT(0xD6E8FEB86659FD93))
 #: Strings looked at together; positions within such a block fit in 20 bits.
@@ -57,8 +59,9 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def sampled_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings that share a sampled position.
 
-    Returns, for each run, the first and last string's start, the sampled
-    position's name, and the name of all bytes that the run's strings span.
+    Returns, for each run, the first and last string's start, the distance
+    from the first to the sampled position, that position's name, and the name
+    of all bytes that the run's strings span.
     Of a string's positions the one with the smallest fingerprint is sampled,
     the leftmost of equal ones; that depends on the string alone.
     """
@@ -75,8 +78,8 @@ def sampled_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
         last = np.concatenate([first[1:], [len(chosen)]]) - 1
         chosen = chosen[first]
         inside = mix(prints.of(first + at, last + at + LENGTH) + (chosen - first).astype(_UINT))
-        parts.append((first + at, last + at, names[chosen], mix(inside + (last - first).astype(_UINT))))
-    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 4
+        parts.append((first + at, last + at, chosen - first, names[chosen], mix(inside + (last - first).astype(_UINT))))
+    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
 
 
 def _bytes_of(text) -> np.ndarray:
@@ -91,35 +94,58 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """``sampled_runs`` of every text: ``doc``, ``first``, ``last``, ``name``, ``inside``."""
+    """``sampled_runs`` of every text: ``doc``, ``first``, ``last``, ``sampled``, ``name``, ``inside``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             docs, found = batch.column(0).to_numpy(), [sampled_runs(_bytes_of(t)) for t in batch.column(1)]
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(docs, [len(f[0]) for f in found])), pa.array(columns[0].astype(np.int32)),
-                 pa.array(columns[1].astype(np.int32)), pa.array(columns[2].view(np.int64)),
-                 pa.array(columns[3].view(np.int64))], ["doc", "first", "last", "name", "inside"])
+                 pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int16)),
+                 pa.array(columns[3].astype(_UINT).view(np.int64)), pa.array(columns[4].astype(_UINT).view(np.int64))],
+                ["doc", "first", "last", "sampled", "name", "inside"])
 
-    return texts.mapInArrow(run, "doc long, first int, last int, name long, inside long")
+    return texts.mapInArrow(run, "doc long, first int, last int, sampled short, name long, inside long")
 
 
-def _single_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Start and name of each string in ``runs``: ``doc``, ``start``, ``string``."""
+def blocks_of_strings(data: np.ndarray, runs: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of some runs in blocks, aligned to the sampled position.
+
+    Returns each block's first start, the name of the bytes that all its
+    strings have in common, where the block ends in the last result, and the
+    names of the strings.  Copies of a string lie in blocks whose common bytes
+    are equal too, so a block whose common bytes are unique holds no copy.
+    """
+    prints = Fingerprints(data)
+    first, last, sampled = (np.array([r[k] for r in runs], np.int64) for k in ("first", "last", "sampled"))
+    count = last - first + 1
+    run = np.repeat(np.arange(len(runs)), count)
+    starts = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[run]
+    place = (first + sampled)[run]
+    block = (place - starts) // TOGETHER
+    new = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (run[1:] != run[:-1])]))
+    latest = place[new] - block[new] * TOGETHER
+    common = mix(prints.of(latest, latest - TOGETHER + 1 + LENGTH) + block[new].astype(_UINT))
+    return starts[new], common, np.append(new[1:], len(starts)), prints.of(starts, starts + LENGTH)
+
+
+def _blocks(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """``blocks_of_strings`` for the given runs: ``doc``, ``start``, ``common``, ``strings``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 32):
+        for batch in _slices(batches, 64):
             for k in range(batch.num_rows):
-                prints = Fingerprints(_bytes_of(batch.column(1)[k]))
-                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1)
-                                                   for r in batch.column(2)[k].as_py()]))
+                starts, common, ends, strings = blocks_of_strings(_bytes_of(batch.column(1)[k]),
+                                                                  batch.column(2)[k].as_py())
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                                 pa.array(strings.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(starts), batch.column(0)[k].as_py(), np.int64)),
-                     pa.array(starts.astype(np.int32)), pa.array(prints.of(starts, starts + LENGTH).view(np.int64))],
-                    ["doc", "start", "string"])
+                     pa.array(starts.astype(np.int32)), pa.array(common.view(np.int64)), lists],
+                    ["doc", "start", "common", "strings"])
 
-    lists = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return texts.dropDuplicates(["doc"]).join(lists, "doc").select("doc", "text", "runs").mapInArrow(
-        run, "doc long, start int, string long")
+    lists = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "sampled")).alias("runs"))
+    return texts.join(lists, "doc").dropDuplicates(["doc"]).select("doc", "text", "runs").mapInArrow(
+        run, "doc long, start int, common long, strings array<long>")
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
@@ -127,25 +153,23 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
 
     ``texts`` has a ``doc`` key, which only equal rows may share, and ``text``.
     """
-    path = scratch_path(texts.sparkSession, "sampled")
-    _runs(texts).write.parquet(path)
-    runs = texts.sparkSession.read.parquet(path)
+    runs = stored(_runs(texts), "sampled")
     # Positions whose name occurs again, by what their strings span.
     spans = runs.groupBy("name", "inside").agg(F.count("*").alias("n"))
     names = spans.groupBy("name").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
     kinds = spans.join(names, "name").select("name", "inside", "n", "kinds")
-    known = scratch_path(texts.sparkSession, "repeated")
-    runs.join(kinds, ["name", "inside"]).write.parquet(known)
-    known = texts.sparkSession.read.parquet(known)
+    known = stored(runs.join(kinds, ["name", "inside"]), "repeated")
     whole = known.where("n > 1").select("doc", "first", "last")
     # The others may share single strings with another kind of the same name; one of each kind stands for it.
     mixed = known.where("kinds > 1").groupBy("name", "inside").agg(
-        F.min(F.struct("doc", "first", "last", "n")).alias("one")).select("one.*")
-    path = scratch_path(texts.sparkSession, "strings")
-    _single_strings(texts, mixed).write.parquet(path)
-    strings = texts.sparkSession.read.parquet(path)
+        F.min(F.struct("doc", "first", "last", "sampled")).alias("one")).select("one.*")
+    blocks = stored(_blocks(texts, mixed), "blocks")
+    common = blocks.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
+    strings = blocks.join(common, "common", "left_semi").select("doc", "start", F.posexplode("strings")).select(
+        "doc", (F.col("start") + F.col("pos")).alias("first"), F.col("col").alias("string"))
+    strings = stored(strings, "strings")
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.join(again, "string").select("doc", F.col("start").alias("first"), F.col("start").alias("last"))
+    single = strings.join(again, "string").select("doc", "first", F.col("first").alias("last"))
     return whole.unionByName(single)
 
 
