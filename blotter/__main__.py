@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m blotter <job> <tables_dir> [--out PATH] [--show N]
+        [--first-year Y] [--last-year Y] [--boro NAME] [--location-type LABEL]
     spark-submit blotter/__main__.py <job> <tables_dir> --out PATH
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet (replacing PATH).  The session comes from ``getOrCreate`` so the
+as Parquet (replacing PATH).  The filter options choose what the dashboard
+reports cover; other jobs don't take them.  The session comes from ``getOrCreate`` so the
 settings given to spark-submit apply.
 """
 
@@ -15,6 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from blotter.operators.views import DashboardFilter
 from blotter.plans import jobs
 
 _HELPERS = {"raw_records", "clean_table", "numbered_clean", "view", "filtered", "feed_pages", "refresh_records"}
@@ -31,9 +34,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
+    parser.add_argument("--first-year", type=int, help="first year that a report covers")
+    parser.add_argument("--last-year", type=int, help="last year that a report covers")
+    parser.add_argument("--boro", help="borough that a report covers (default all)")
+    parser.add_argument("--location-type", help="location type as displayed, such as Outdoors (default all)")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    chosen = {k: v for k in ("first_year", "last_year", "boro", "location_type") if (v := getattr(args, k)) is not None}
+    if chosen and "flt" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no filter")
+    options = {"flt": DashboardFilter(**chosen)} if chosen else {}
     spark = SparkSession.builder.appName(f"blotter {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -78,18 +78,21 @@ def count_by_year_month(rows: DataFrame) -> DataFrame:
     counts = (rows.where(F.col("occur_date").isNotNull())
                   .groupBy(F.trunc("occur_date", "month").alias("period"))
                   .agg(F.count(F.lit(1)).alias("count")))
-    bounds = counts.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    months = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period"))
-    return months.join(counts, "period", "left").select(
-        "period", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+    # One row per month present; the empty months follow each up to the next one.
+    following = F.lead("period").over(Window.orderBy("period"))
+    until = F.coalesce(F.add_months(following, -1), F.col("period"))
+    months = counts.withColumn("until", until).select(
+        F.posexplode(F.sequence("period", "until", F.expr("INTERVAL 1 MONTH"))).alias("later", "month"), "count")
+    return months.select(F.col("month").alias("period"),
+                         F.when(F.col("later") == 0, F.col("count")).otherwise(0).cast("bigint").alias("count"))
 
 
 def year_over_year_change(rows: DataFrame) -> DataFrame:
     """Yearly counts with the previous year's count and the relative change."""
     counts = count_by_year(rows)
-    previous = counts.select((F.col("year") + 1).alias("year"), F.col("count").alias("previous_count"))
-    return counts.join(previous, "year", "left").select(
+    by_year = Window.orderBy("year")  # over one row per year
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("count").over(by_year))
+    return counts.withColumn("previous_count", before).select(
         "year", "count", "previous_count",
         ((F.col("count") - F.col("previous_count")) / F.col("previous_count")).cast("double").alias("change"))
 

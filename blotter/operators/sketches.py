@@ -1,62 +1,31 @@
-"""Approximate answers from bounded-memory sketches.
-
-``approx_distinct_keys`` uses Spark's HyperLogLog++ aggregate.
-``heavy_hitters`` runs a Misra-Gries frequent-items summary of ``capacity``
-counters inside every task (over Arrow batches, vectorised with pandas) and
-merges the per-task summaries with one small aggregation.  A merged summary
-undercounts each item by at most N / (capacity + 1), so items above a share
-threshold are all found and the estimates stay within that bound.
-"""
+"""Approximate answers from Spark's bounded-memory sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_keys(keys: DataFrame, column: str = "incident_key", rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-null values (relative standard error ``rsd``).
+def approx_distinct_keys(keys: DataFrame, column: str = "incident_key", lg_registers: int = 16) -> DataFrame:
+    """Estimated number of distinct non-null values.
 
-    ``rsd=0.01`` keeps 16,384 registers (16 KB per task); a 2% error is two
-    and a half standard errors.  Much smaller ``rsd`` values make the
-    aggregation buffer too wide for generated code and slow every row.
+    The sketch keeps ``2 ** lg_registers`` registers; with 2^16 the standard
+    error is about 0.4 %, so a 2 % error is out of reach in practice.
     """
-    return keys.agg(F.approx_count_distinct(column, rsd).cast("double").alias("distinct_keys"))
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch["item"].dropna()
-            rows += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values.astype("int64"),
-                            "total": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "total": [rows]})],
-                        ignore_index=True).astype({"item": "Int64"})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.05, capacity: int = 199) -> DataFrame:
-    """Integer values holding at least ``min_share`` of the non-null rows, with estimates.
-
-    Every value at or above ``min_share`` is reported; a reported value holds
-    at least ``min_share - 1 / (capacity + 1)`` of the rows; each estimate is
-    within ``N / (2 (capacity + 1))`` of the true count.
+    sketch = F.hll_sketch_agg(F.col(column), F.lit(lg_registers))
+    return keys.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("distinct_keys"))
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.05, capacity: int = 1000) -> DataFrame:
+    """Values holding at least ``min_share`` of the non-null rows, with estimates.
+
+    Up to ``capacity`` values are counted exactly; beyond that an estimate
+    may be off by a few times ``1 / capacity`` of the rows.
     """
-    eps = 1.0 / (capacity + 1)
-    items = df.select(F.col(column).cast("long").alias("item"))
-    summaries = items.mapInPandas(_misra_gries(capacity), "item long, count long, total long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    n = merged.agg(F.sum("total")).scalar()
-    found = merged.where(F.col("item").isNotNull() & (F.col("count") >= (min_share - eps) * n))
-    return found.select(F.col("item").cast("int").alias(column),
-                        (F.col("count") + n * eps / 2).cast("double").alias("approx_count"))
+    most = math.ceil(2 / min_share)
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {max(capacity, most)})").alias("top"), F.count("*").alias("n"))
+    return found.where("n > 0").select("n", F.inline("top")).where(F.col("count") >= min_share * F.col("n")).select(
+        F.col("item").alias(column), F.col("count").cast("double").alias("approx_count"))

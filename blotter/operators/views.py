@@ -99,17 +99,15 @@ def map_display_labels(view: DataFrame) -> DataFrame:
 
 def filter_domains(view: DataFrame) -> DataFrame:
     """Distinct non-null years, boroughs and location types, ranked within each domain."""
-    years = view.where(F.col("year").isNotNull()).select("year").distinct().select(
-        F.lit("year").alias("domain"), F.col("year").cast("string").alias("value"),
-        F.col("year").cast("long").alias("_num"))
-    boros = view.where(F.col("boro").isNotNull()).select("boro").distinct().select(
-        F.lit("boro").alias("domain"), F.col("boro").alias("value"), F.lit(None).cast("long").alias("_num"))
-    locs = view.where(F.col("loc_of_occur_desc").isNotNull()).select("loc_of_occur_desc").distinct().select(
-        F.lit("loc_of_occur_desc").alias("domain"), F.col("loc_of_occur_desc").alias("value"),
-        F.lit(None).cast("long").alias("_num"))
+    def choice(column: str, number: Column) -> Column:
+        return F.struct(F.lit(column).alias("domain"), F.col(column).cast("string").alias("value"), number.alias("_num"))
+
+    none = F.lit(None).cast("long")
+    choices = view.groupBy("year", "boro", "loc_of_occur_desc").agg(F.count("*")).select(F.inline(F.array(
+        choice("year", F.col("year").cast("long")), choice("boro", none), choice("loc_of_occur_desc", none))))
     # Only distinct values reach the window, a few rows per domain.
     w = Window.partitionBy("domain").orderBy("_num", F.col("value").cast("binary"))
-    return years.unionByName(boros).unionByName(locs).select(
+    return choices.where(F.col("value").isNotNull()).distinct().select(
         "domain", "value", F.row_number().over(w).cast("int").alias("ordinal"))
 
 

@@ -3,8 +3,7 @@
 One ``GROUPING SETS`` aggregation counts the filtered rows per year, borough,
 hour, month, weekday, location type, location class and precinct plus the
 grand total, in one scan and one shuffle.  Each section of the report is then
-read from that small aggregated table, whose exchange Spark reuses across the
-sections.
+read from that small aggregated table, which is written once.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql.window import Window
 
 from blotter.functions import calendar, text
 from blotter.operators.views import DashboardFilter, filter_incidents
+from blotter.session import materialize
 
 _DIMENSIONS = ("year", "boro", "hour", "month_name", "day_of_week",
                "loc_of_occur_desc", "loc_classfctn_desc", "precinct")
@@ -61,7 +61,7 @@ def _share(g: DataFrame, dim: str, label, name: str) -> DataFrame:
 
 def dashboard_report(view: DataFrame, flt: DashboardFilter = DashboardFilter()) -> DataFrame:
     """Tagged rows (section, label, count, share) of every figure for ``flt``."""
-    g = _grouped(filter_incidents(view, flt))
+    g = materialize(_grouped(filter_incidents(view, flt)))  # a few hundred rows, read by every section
     dim, value, count = F.col("dim"), F.col("value"), F.col("count")
     non_null = value.isNotNull()
 

@@ -153,14 +153,14 @@ def map_display_labels(spark, tables_dir):
     return views.map_display_labels(view(spark, tables_dir))
 
 
-def filter_incidents(spark, tables_dir):
-    """Rows passing the default dashboard filter."""
-    return filtered(spark, tables_dir)
+def filter_incidents(spark, tables_dir, flt=views.DashboardFilter()):
+    """Rows passing the dashboard filter."""
+    return filtered(spark, tables_dir, flt)
 
 
-def filter_geocoded(spark, tables_dir):
+def filter_geocoded(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows that have coordinates."""
-    return views.filter_geocoded(filtered(spark, tables_dir))
+    return views.filter_geocoded(filtered(spark, tables_dir, flt))
 
 
 def dataset_summary(spark, tables_dir):
@@ -168,118 +168,122 @@ def dataset_summary(spark, tables_dir):
     return reports.dataset_summary(view(spark, tables_dir))
 
 
-def kpi_counts(spark, tables_dir):
+def kpi_counts(spark, tables_dir, flt=views.DashboardFilter()):
     """Total filtered rows and distinct boroughs and precincts among them."""
-    return reports.kpi_counts(filtered(spark, tables_dir))
+    return reports.kpi_counts(filtered(spark, tables_dir, flt))
 
 
-def kpi_counts_by_borough(spark, tables_dir):
+def kpi_counts_by_borough(spark, tables_dir, flt=views.DashboardFilter()):
     """Headline counts for each borough the filter can select, in one pass."""
-    return reports.kpi_counts_by_borough(filtered(spark, tables_dir))
+    return reports.kpi_counts_by_borough(filtered(spark, tables_dir, flt))
 
 
-def count_by_precinct_year(spark, tables_dir):
+def count_by_precinct_year(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered incidents per precinct and year."""
-    return reports.count_by_precinct_year(filtered(spark, tables_dir))
+    return reports.count_by_precinct_year(filtered(spark, tables_dir, flt))
 
 
-def peak_hour(spark, tables_dir):
+def peak_hour(spark, tables_dir, flt=views.DashboardFilter()):
     """The most frequent hour of the filtered rows as HH:00, or N/A."""
-    return reports.peak_hour(filtered(spark, tables_dir))
+    return reports.peak_hour(filtered(spark, tables_dir, flt))
 
 
-def peak_month(spark, tables_dir):
+def peak_month(spark, tables_dir, flt=views.DashboardFilter()):
     """The most frequent month name of the filtered rows, or N/A."""
-    return reports.peak_month(filtered(spark, tables_dir))
+    return reports.peak_month(filtered(spark, tables_dir, flt))
 
 
-def count_by_year(spark, tables_dir):
+def count_by_year(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per year."""
-    return reports.count_by_year(filtered(spark, tables_dir))
+    return reports.count_by_year(filtered(spark, tables_dir, flt))
 
 
-def count_by_borough(spark, tables_dir):
+def count_by_borough(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per borough."""
-    return reports.count_by_borough(filtered(spark, tables_dir))
+    return reports.count_by_borough(filtered(spark, tables_dir, flt))
 
 
-def count_by_month(spark, tables_dir):
+def count_by_month(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per month name, all twelve months, empty ones null."""
-    return reports.count_by_month(filtered(spark, tables_dir))
+    return reports.count_by_month(filtered(spark, tables_dir, flt))
 
 
-def count_by_hour(spark, tables_dir):
+def count_by_hour(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per hour of day."""
-    return reports.count_by_hour(filtered(spark, tables_dir))
+    return reports.count_by_hour(filtered(spark, tables_dir, flt))
 
 
-def count_by_weekday(spark, tables_dir):
+def count_by_weekday(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per weekday, all seven days, empty ones null."""
-    return reports.count_by_weekday(filtered(spark, tables_dir))
+    return reports.count_by_weekday(filtered(spark, tables_dir, flt))
 
 
-def count_by_year_borough(spark, tables_dir):
+def count_by_year_borough(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per year and borough."""
-    return reports.count_by_year_borough(filtered(spark, tables_dir))
+    return reports.count_by_year_borough(filtered(spark, tables_dir, flt))
 
 
-def count_by_weekday_hour(spark, tables_dir):
+def count_by_weekday_hour(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per weekday and hour, for a heat map."""
-    return reports.count_by_weekday_hour(filtered(spark, tables_dir))
+    return reports.count_by_weekday_hour(filtered(spark, tables_dir, flt))
 
 
-def count_by_year_month(spark, tables_dir):
+def count_by_year_month(spark, tables_dir, flt=views.DashboardFilter()):
     """Monthly series of filtered rows from the first to the last month, gaps zero."""
-    return reports.count_by_year_month(filtered(spark, tables_dir))
+    return reports.count_by_year_month(filtered(spark, tables_dir, flt))
 
 
-def year_over_year_change(spark, tables_dir):
+def year_over_year_change(spark, tables_dir, flt=views.DashboardFilter()):
     """Filtered rows per year with the previous year's count and the relative change."""
-    return reports.year_over_year_change(filtered(spark, tables_dir))
+    return reports.year_over_year_change(filtered(spark, tables_dir, flt))
 
 
-def borough_share(spark, tables_dir):
+def borough_share(spark, tables_dir, flt=views.DashboardFilter()):
     """Each borough's count and share of the filtered rows."""
-    return reports.borough_share(filtered(spark, tables_dir))
+    return reports.borough_share(filtered(spark, tables_dir, flt))
 
 
-def location_type_share(spark, tables_dir):
+def location_type_share(spark, tables_dir, flt=views.DashboardFilter()):
     """Count and share per location type, shown as Indoors / Outdoors."""
-    return reports.location_type_share(filtered(spark, tables_dir))
+    return reports.location_type_share(filtered(spark, tables_dir, flt))
 
 
-def top_location_classes(spark, tables_dir):
+def top_location_classes(spark, tables_dir, flt=views.DashboardFilter()):
     """The eight most frequent location classes among filtered rows."""
-    return reports.top_location_classes(filtered(spark, tables_dir))
+    return reports.top_location_classes(filtered(spark, tables_dir, flt))
 
 
-def top_precincts(spark, tables_dir):
+def top_precincts(spark, tables_dir, flt=views.DashboardFilter()):
     """The fifteen precincts with most filtered rows, labelled Precinct N."""
-    return reports.top_precincts(filtered(spark, tables_dir))
+    return reports.top_precincts(filtered(spark, tables_dir, flt))
 
 
-def top_classes_per_borough(spark, tables_dir):
+def top_classes_per_borough(spark, tables_dir, flt=views.DashboardFilter()):
     """The three most frequent location classes in each borough."""
-    return reports.top_classes_per_borough(filtered(spark, tables_dir))
+    return reports.top_classes_per_borough(filtered(spark, tables_dir, flt))
 
 
-def map_density_grid(spark, tables_dir):
+def map_density_grid(spark, tables_dir, flt=views.DashboardFilter()):
     """Geocoded filtered rows per cell of 0.01 by 0.01 degrees."""
-    return reports.map_density_grid(views.filter_geocoded(filtered(spark, tables_dir)))
+    return reports.map_density_grid(views.filter_geocoded(filtered(spark, tables_dir, flt)))
 
 
-def sample_map_points(spark, tables_dir):
+def sample_map_points(spark, tables_dir, flt=views.DashboardFilter()):
     """A repeatable sample of at most 5,000 geocoded filtered rows (seed 42)."""
-    points = views.filter_geocoded(filtered(spark, tables_dir)).select(
+    points = views.filter_geocoded(filtered(spark, tables_dir, flt)).select(
         "incident_key", "latitude", "longitude", "boro", "occur_date", "loc_classfctn_desc")
     return sampling.sample_rows(points, k=5000, seed=42)
 
 
-def dashboard_report(spark, tables_dir):
-    """Every dashboard figure for the default filter, as tagged rows."""
-    return dashboard.dashboard_report(view(spark, tables_dir))
+def dashboard_report(spark, tables_dir, flt=views.DashboardFilter()):
+    """Every dashboard figure for one filter state, as tagged rows."""
+    return dashboard.dashboard_report(view(spark, tables_dir), flt)
 
 
+def dashboard_report_selected(spark, tables_dir, flt=views.DashboardFilter(2018, 2023, "Briarwood", "Outdoors")):
+    """Every dashboard figure for chosen years, one borough and one location type."""
+    return dashboard.dashboard_report(view(spark, tables_dir), flt)
+
 
 # -- validation and audits -------------------------------------------------
 

@@ -63,7 +63,8 @@ class HttpPageFetcher:
 class FolderPageFetcher:
     """Serves saved pages from a folder of ``<offset>.json`` files (option ``pages_dir``).
 
-    A missing file is an empty page, like an offset past the end of the data.
+    An offset past the last file is an empty page; a file missing before
+    others, or one with more records than asked for, is an error.
     """
 
     def __init__(self, options: dict[str, str]):
@@ -72,9 +73,15 @@ class FolderPageFetcher:
     def page(self, offset: int, limit: int) -> list[dict]:
         path = os.path.join(self.folder, f"{offset}.json")
         if not os.path.exists(path):
+            later = [n for n in os.listdir(self.folder) if n.endswith(".json") and int(n[:-5]) > offset]
+            if later:
+                raise FileNotFoundError(f"no saved page for offset {offset}, but later ones exist")
             return []
         with open(path, encoding="utf-8") as f:
-            return json.load(f)[:limit]
+            records = json.load(f)
+        if len(records) > limit:
+            raise ValueError(f"saved page {offset} holds {len(records)} records, more than the page size {limit}")
+        return records
 
     def count(self) -> int:
         total = 0
@@ -127,11 +134,18 @@ class RecordsApiReader(DataSourceReader):
         fetcher = _fetcher(self.options)
         offset = partition.offset
         while True:
-            records = fetcher.page(offset, partition.limit)
-            for pos, record in enumerate(records):
-                by_name = {k.lower(): v for k, v in record.items()}
-                yield (offset, pos, *[_text(by_name.get(f)) for f in self.fields])
-            if not partition.last or len(records) < partition.limit:
+            got = 0
+            while got < partition.limit:  # a server may send fewer records at once than asked for
+                records = fetcher.page(offset + got, partition.limit - got)
+                for pos, record in enumerate(records, got):
+                    by_name = {k.lower(): v for k, v in record.items()}
+                    yield (offset, pos, *[_text(by_name.get(f)) for f in self.fields])
+                got += len(records)
+                if not records:
+                    break
+            if not partition.last and got < partition.limit:
+                raise RuntimeError(f"records API ended at record {offset + got}, before the expected number of rows")
+            if not partition.last or got < partition.limit:
                 return
             offset += partition.limit
 

@@ -197,3 +197,31 @@ def test_stream_resumes_without_loss_or_duplicates(spark, sf001):
     con = duck(sf001)
     assert rows_of_spark(stream.incidents()) == rows_of_sql(con, ingest.STREAM_INGEST_INCIDENTS_SQL)
     assert rows_of_spark(stream.counts()) == rows_of_sql(con, ingest.STREAM_COUNTS_BY_YEAR_BOROUGH_SQL)
+
+
+@pytest.mark.parametrize("rows", [
+    [(0, 0, 0, 0, 200, ["1", "2"]), (1, 0, 2, 1, 503, None)],                                  # last page only failed
+    [(0, 0, 0, 0, 503, None), (1, 1, 0, 1, 200, ["1"])],                                       # a shard with failures only
+    [(0, 0, 0, 0, 503, None)],                                                                 # failures only
+])
+def test_a_fetch_without_its_last_page_fails(spark, rows):
+    with pytest.raises(feed.IncompleteFetch):
+        feed.paged_records(_feed(spark, rows))
+
+
+def test_empty_feed_has_every_column_by_default(spark):
+    out = feed.paged_records(_feed(spark, []))
+    assert out.columns == ["shard", "page_offset", "record_pos", *feed.PAGE_FIELDS] and out.count() == 0
+
+
+def test_an_unreadable_body_fails_every_reader(spark):
+    pages = _feed(spark, [(0, 0, 0, 0, 200, ["1"])]).withColumn("body", F.lit('[{"incident_key": '))  # made up, cut off
+    with pytest.raises(Exception, match="not a JSON array"):
+        feed.json_records(pages, fields=["incident_key"]).collect()
+
+
+def test_an_unfinished_resumable_fetch_has_no_result(spark):
+    fetch = feed.ResumableFetch(spark, scratch_path(spark, "fetch-open"))
+    fetch.run(_feed(spark, [(0, 0, 0, 0, 200, ["1", "2"])]))
+    with pytest.raises(feed.IncompleteFetch):
+        fetch.result()
