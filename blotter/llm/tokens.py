@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
 
 #: Pieces remembered per Python worker, and the longest piece worth remembering.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_LENGTH = 64
 
 _BESIDE_SPACE = re.compile(r" \s| $|^ |[^\S ] ")
@@ -100,9 +100,7 @@ class PieceEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+        if len(piece) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_PIECES:  # the frequent ones come early
             self[piece] = ids
         return ids
 
