@@ -108,6 +108,9 @@ class Bins:
     def search(self) -> None:
         """Empty the least filled bins by moves and by exchanging one for one or two for one.
 
+        Where the least filled bin has nothing to give, other underfull bins
+        exchange items among themselves, which gathers their room in one place.
+
         Each step raises the sum of squared fills, so the search ends; it also
         ends when the other bins' room cannot take what the bin still holds.
         """
@@ -120,7 +123,9 @@ class Bins:
                 return
             while self.items[source]:
                 before = self.free[source]
-                if not self.improve(source, [b for b in underfull if self.free[b]]):
+                others = [b for b in underfull if self.free[b]]
+                if not self.improve(source, others) and not any(
+                        self.improve(b, [t for t in others if t != b and self.free[t] <= self.free[b]]) for b in others):
                     return
                 room -= self.free[source] - before
 

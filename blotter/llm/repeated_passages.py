@@ -79,7 +79,9 @@ def sampled_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
         chosen = chosen[first]
         inside = mix(prints.of(first + at, last + at + LENGTH) + (chosen - first).astype(_UINT))
         parts.append((first + at, last + at, chosen - first, names[chosen], mix(inside + (last - first).astype(_UINT))))
-    return tuple(np.concatenate(column) for column in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
+    if not parts:
+        return (*(np.zeros(0, np.int64) for _ in range(3)), *(np.zeros(0, _UINT) for _ in range(2)))
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
 def _bytes_of(text) -> np.ndarray:
@@ -102,7 +104,7 @@ def _runs(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(docs, [len(f[0]) for f in found])), pa.array(columns[0].astype(np.int32)),
                  pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int16)),
-                 pa.array(columns[3].astype(_UINT).view(np.int64)), pa.array(columns[4].astype(_UINT).view(np.int64))],
+                 pa.array(columns[3].view(np.int64)), pa.array(columns[4].view(np.int64))],
                 ["doc", "first", "last", "sampled", "name", "inside"])
 
     return texts.mapInArrow(run, "doc long, first int, last int, sampled short, name long, inside long")
