@@ -88,6 +88,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         run, "a long, b long")
 
 
+def coverable(sets: DataFrame) -> DataFrame:
+    """``doc`` of the sets that can have a partner: enough of their shingles occur in other sets.
+
+    A similar pair has at least three quarters of either set in common, so a
+    short text that only shares a widespread passage leaves here, before it
+    would be compared with all others that hold the passage.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [np.frombuffer(s.as_py(), np.int64) for s in part.column(1)]
+                sizes = [len(f) for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate(found))], ["doc", "size", "shingle"])
+
+    part, whole = SIMILARITY
+    rows = sets.select("doc", "shingles").mapInArrow(run, "doc long, size long, shingle long")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    return rows.join(common, "shingle", "left_semi").groupBy("doc").agg(
+        F.count("*").alias("shared"), F.first("size").alias("size")).where(
+        whole * F.col("shared") >= part * F.col("size")).select("doc")
+
+
 def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component_id`` over all similar pairs that share a posting list.
 
@@ -147,7 +172,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     wanted = lists.select(F.col("doc").alias(id_col)).distinct()
     again = signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, True)
     sets = stored(again.select("doc", "signature", "shingles"), "sets").dropDuplicates(["doc"])
-    components = linked_components(lists, sets)
+    components = linked_components(stored(lists.join(coverable(sets), "doc", "left_semi"), "postings"), sets)
     least = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("node"))
     known = least.join(components, "node", "left").select(
         *same_set, F.coalesce("component_id", "node").alias("component_id"))
