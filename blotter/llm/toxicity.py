@@ -51,14 +51,15 @@ def shape(text: str | None) -> list[float]:
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 2e-4, steps: int = 300) -> np.ndarray:
     """Weights of a logistic regression (the last one is the bias), by accelerated gradient steps."""
     x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w = momentum = np.zeros(x.shape[1])
-    rate = 4 / max(float(np.square(x).sum(axis=1).mean()), 1.0)
+    w = momentum = np.zeros(x.shape[1], x.dtype)
+    y = y.astype(x.dtype)
+    rate = x.dtype.type(4 / max(float(np.square(x).sum(axis=1).mean()), 1.0))
     for k in range(steps):
-        ahead = w + k / (k + 3) * (w - momentum)
+        ahead = w + x.dtype.type(k / (k + 3)) * (w - momentum)
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        penalty = l2 * ahead
+        penalty = x.dtype.type(l2) * ahead
         penalty[-1] = 0
-        momentum, w = w, ahead - rate * (x.T @ (p - y) / len(y) + penalty)
+        momentum, w = w, ahead - rate * (x.T @ (p - y) / x.dtype.type(len(y)) + penalty)
     return w
 
 
@@ -102,7 +103,9 @@ def fit_chain(x: np.ndarray, y: np.ndarray, categories: list[str], features: dic
     fold = np.arange(len(x)) % FOLDS
     for k in range(len(categories)):
         chain.weights.append(fit_logistic(x, y[:, k]))
-        held = np.zeros(len(x))
+        if k == len(categories) - 1:  # no later model needs its probabilities
+            break
+        held = np.zeros(len(x), x.dtype)
         for f in range(FOLDS):
             held[fold == f] = probability(x[fold == f], fit_logistic(x[fold != f], y[fold != f, k]))
         x = np.column_stack([x, held])
