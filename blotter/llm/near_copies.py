@@ -6,7 +6,9 @@ coordinates, so each document may skip its most frequent values and still
 meet every partner under a rarer one (prefix filtering).  Within a posting
 list documents are compared with a few leaders at a time, and those already
 known to belong together are not compared again; so a list of thousands of
-copies costs a few comparisons per document, not one per pair.
+copies costs a few comparisons per document, not one per pair.  Collisions are
+counted while two documents meet, from a few bits of each coordinate, and only
+pairs with enough of them go on to the comparison of full sets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -28,10 +30,28 @@ COORDINATES = 64
 #: expected, and fewer than 33 happen for about one pair in 100,000.
 COLLISIONS = 33
 SIMILARITY = (3, 4)
+#: How many times more leaders each turn compares than the one before.
+MORE_LEADERS = 16
+
+
+def coordinate_bits(signature: np.ndarray) -> np.ndarray:
+    """The lowest four bits of each coordinate, 16 coordinates to a number."""
+    return ((signature.reshape(-1, 16) & 15) << np.arange(0, 64, 4)).sum(axis=1)
+
+
+def differing(a: str, b: str) -> Column:
+    """In how many coordinates the bits of two signatures differ; equal coordinates never do."""
+    total = F.lit(0)
+    for k in range(COORDINATES // 16):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, keep_shingles: bool = False) -> DataFrame:
-    """``doc``, ``n_shingles``, ``set_hash`` and ``signature``; with ``keep_shingles`` also the set itself."""
+    """``doc``, ``n_shingles``, ``set_hash``, ``signature`` and its ``bits``; with ``keep_shingles`` also the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
@@ -41,28 +61,30 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, keep_shingles: bool
                 whole = [int(np.bitwise_xor.reduce(s * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)) if len(s) else None
                          for s in sets]
                 columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()),
-                           pa.array(made, pa.list_(pa.int64()))]
+                           pa.array(made, pa.list_(pa.int64())),
+                           pa.array([None if m is None else coordinate_bits(m) for m in made], pa.list_(pa.int64()))]
                 if keep_shingles:
                     columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc", "n_shingles", "set_hash", "signature", *(["shingles"] if keep_shingles else [])]
-    schema = "doc long, n_shingles long, set_hash long, signature array<long>" + ", shingles binary" * keep_shingles
+    names = ["doc", "n_shingles", "set_hash", "signature", "bits", *(["shingles"] if keep_shingles else [])]
+    schema = "doc long, n_shingles long, set_hash long, signature array<long>, bits array<long>"
+    schema += ", shingles binary" * keep_shingles
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 
 
 def postings(classes: DataFrame) -> DataFrame:
-    """``token``, ``doc`` and ``n_shingles``: the coordinate values under which a document can meet its partners.
+    """``token``, ``doc``, ``n_shingles`` and ``bits``: the coordinate values under which a document can meet its partners.
 
     A document needs ``COLLISIONS`` values that others share.  Of those, the
     ``COLLISIONS - 1`` most frequent are skipped: by the same order in every
     document, so a pair with enough collisions still shares one that is left.
     """
-    tokens = classes.select("doc", "n_shingles", F.explode("signature").alias("token"))
+    tokens = classes.select("doc", "n_shingles", "bits", F.explode("signature").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     order = Window.partitionBy("doc").orderBy(F.col("n").desc(), "token")
     return tokens.join(shared, "token").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") >= COLLISIONS).select("token", "doc", "n_shingles")
+        F.col("place") >= COLLISIONS).select("token", "doc", "n_shingles", "bits")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -89,7 +111,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def coverable(sets: DataFrame) -> DataFrame:
-    """``doc`` of the sets that can have a partner: enough of their shingles occur in other sets.
+    """``doc`` of the sets that can have a partner, and how many of their shingles are ``shared`` with any other set.
 
     A similar pair has at least three quarters of either set in common, so a
     short text that only shares a widespread passage leaves here, before it
@@ -110,7 +132,7 @@ def coverable(sets: DataFrame) -> DataFrame:
     common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     return rows.join(common, "shingle", "left_semi").groupBy("doc").agg(
         F.count("*").alias("shared"), F.first("size").alias("size")).where(
-        whole * F.col("shared") >= part * F.col("size")).select("doc")
+        whole * F.col("shared") >= part * F.col("size")).select("doc", "shared")
 
 
 def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,12 +140,15 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
 
     Each turn compares a list's first documents with the rest of it, links
     what is similar, and takes those leaders out.  Lists whose documents have
-    all come together are settled; the others get twice as many leaders in the
-    next turn, until every pair of different components has been compared.
-    Sets whose sizes alone rule out the similarity are not.
+    all come together are settled; the others get ``MORE_LEADERS`` times as
+    many leaders in the next turn, until every pair of different components
+    has been compared.  A pair ends there if it collides too rarely, or if one
+    of the sets shares fewer shingles with all others than the pair would need
+    in common.
     """
     links: list[DataFrame] = []
     components, leaders = None, 1
+    part, whole = SIMILARITY
     while True:
         if components is None:
             marked = lists.withColumn("component_id", F.col("doc"))
@@ -134,19 +159,20 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
         marked = marked.join(unsettled.where("low < high").select("token"), "token", "left_semi")
         order = Window.partitionBy("token").orderBy(F.xxhash64("doc"), "doc")
         marked = stored(marked.withColumn("place", F.row_number().over(order)), "lists")
+        if marked.isEmpty():
+            break
         lead = marked.where(F.col("place") <= leaders).select(
             "token", F.col("doc").alias("leader"), F.col("component_id").alias("its"), F.col("place").alias("first"),
-            F.col("n_shingles").alias("n"))
-        part, whole = SIMILARITY
-        alike = whole * F.least("n", "n_shingles") >= part * F.greatest("n", "n_shingles")
+            F.col("n_shingles").alias("n"), F.col("shared").alias("its_shared"), F.col("bits").alias("its_bits"))
+        alike = ((part + whole) * F.least("shared", "its_shared") >= part * (F.col("n") + F.col("n_shingles"))) & (
+            differing("bits", "its_bits") <= COORDINATES - COLLISIONS)
         pairs = stored(marked.join(lead, "token").where("place > first and component_id <> its").where(alike).select(
             F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        links.append(stored(_confirmed(pairs, sets), "links"))
-        components = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
-        lists = marked.where(F.col("place") > leaders).select("token", "doc", "n_shingles")
-        leaders *= 2
+        if not pairs.isEmpty():
+            links.append(stored(_confirmed(pairs, sets), "links"))
+            components = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
+        lists = marked.where(F.col("place") > leaders).select("token", "doc", "n_shingles", "shared", "bits")
+        leaders *= MORE_LEADERS
     if components is None:
         components = lists.select(F.col("doc").alias("node"), F.col("doc").alias("component_id")).limit(0)
     return components
@@ -167,12 +193,13 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     signed = stored(signatures(docs, id_col, text_col), "signatures")
     same_set = ["n_shingles", "set_hash"]
     classes = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(
-        F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"))
+        F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"),
+        F.min_by("bits", "doc").alias("bits"))
     lists = stored(postings(classes), "postings")
     wanted = lists.select(F.col("doc").alias(id_col)).distinct()
     again = signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, True)
     sets = stored(again.select("doc", "signature", "shingles"), "sets").dropDuplicates(["doc"])
-    components = linked_components(stored(lists.join(coverable(sets), "doc", "left_semi"), "postings"), sets)
+    components = linked_components(stored(lists.join(coverable(sets), "doc"), "postings"), sets)
     least = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("node"))
     known = least.join(components, "node", "left").select(
         *same_set, F.coalesce("component_id", "node").alias("component_id"))

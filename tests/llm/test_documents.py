@@ -69,6 +69,18 @@ def test_near_copy_groups_equal_brute_force(spark, docs, no_docs, texts):
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+def test_alike_sets_meet_behind_leaders_that_match_nothing(spark):
+    """A posting list may start with sets that no other one can be similar to."""
+    alike = " ".join(f"w{n}" for n in range(60))
+    texts = [(k, " ".join(f"v{k}x{n}" for n in range(100 * 2 ** k))) for k in range(6)]
+    docs = spark.createDataFrame([*texts, (20, alike), (21, alike + " end")], "doc_id long, text string")
+    sets = near_copies.signatures(docs, "doc_id", "text", True)
+    lists = sets.select(F.lit(1).cast("long").alias("token"), "doc", "n_shingles", F.col("n_shingles").alias("shared"),
+                        "bits")
+    found = near_copies.linked_components(lists, sets.select("doc", "signature", "shingles")).collect()
+    assert {tuple(r) for r in found} == {(20, 20), (21, 20)}
+
+
 def test_repeated_passages_equal_brute_force(docs, no_docs, texts):
     data = {i: (t or "").encode() for i, t in texts}
     seen = collections.Counter(d[k:k + 400] for d in data.values() for k in range(len(d) - 399))
