@@ -7,8 +7,8 @@ meet every partner under a rarer one (prefix filtering).  Within a posting
 list documents are compared with a few leaders at a time, and those already
 known to belong together are not compared again; so a list of thousands of
 copies costs a few comparisons per document, not one per pair.  Collisions are
-counted while two documents meet, from a few bits of each coordinate, and only
-pairs with enough of them go on to the comparison of full sets.
+counted while two documents meet, in single bits of many more coordinates, and
+only pairs with enough of them go on to the comparison of full sets.
 """
 
 from __future__ import annotations
@@ -29,62 +29,64 @@ COORDINATES = 64
 #: Coordinates in which a pair must collide.  At a similarity of 0.75, 48 are
 #: expected, and fewer than 33 happen for about one pair in 100,000.
 COLLISIONS = 33
+#: Further coordinates of which one bit is kept, and how many of these bits may
+#: differ.  At a similarity of 0.75, 64 do, and over 100 for about one pair in 100,000.
+SKETCHED = 512
+DIFFERENT = 100
 SIMILARITY = (3, 4)
 #: How many times more leaders each turn compares than the one before.
 MORE_LEADERS = 16
 
 
-def coordinate_bits(signature: np.ndarray) -> np.ndarray:
-    """The lowest four bits of each coordinate, 16 coordinates to a number."""
-    return ((signature.reshape(-1, 16) & 15) << np.arange(0, 64, 4)).sum(axis=1)
-
-
 def differing(a: str, b: str) -> Column:
-    """In how many coordinates the bits of two signatures differ; equal coordinates never do."""
-    total = F.lit(0)
-    for k in range(COORDINATES // 16):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+    """In how many bits two sketches differ; coordinates that collide never do."""
+    return reduce(Column.__add__, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCHED // 64)))
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, keep_shingles: bool = False) -> DataFrame:
-    """``doc``, ``n_shingles``, ``set_hash``, ``signature`` and its ``bits``; with ``keep_shingles`` also the set."""
+    """``doc``, ``n_shingles``, ``set_hash`` and ``signature``; with ``keep_shingles`` also the set and its ``sketch``."""
+    coordinates = COORDINATES + SKETCHED * keep_shingles
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 sets = [shingle_set(text.as_py()) for text in part.column(1)]
-                made = [minhash(s, COORDINATES).view(np.int64) if len(s) else None for s in sets]
+                made = [minhash(s, coordinates).view(np.int64) if len(s) else None for s in sets]
                 whole = [int(np.bitwise_xor.reduce(s * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)) if len(s) else None
                          for s in sets]
                 columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.int64()),
-                           pa.array(made, pa.list_(pa.int64())),
-                           pa.array([None if m is None else coordinate_bits(m) for m in made], pa.list_(pa.int64()))]
+                           pa.array([None if m is None else m[:COORDINATES] for m in made], pa.list_(pa.int64()))]
                 if keep_shingles:
                     columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
+                    columns.append(pa.array([None if m is None else np.packbits(m[COORDINATES:] & 1).view(np.int64)
+                                             for m in made], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc", "n_shingles", "set_hash", "signature", "bits", *(["shingles"] if keep_shingles else [])]
-    schema = "doc long, n_shingles long, set_hash long, signature array<long>, bits array<long>"
-    schema += ", shingles binary" * keep_shingles
+    names = ["doc", "n_shingles", "set_hash", "signature", *(["shingles", "sketch"] if keep_shingles else [])]
+    schema = "doc long, n_shingles long, set_hash long, signature array<long>"
+    schema += ", shingles binary, sketch array<long>" * keep_shingles
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 
 
 def postings(classes: DataFrame) -> DataFrame:
-    """``token``, ``doc``, ``n_shingles`` and ``bits``: the coordinate values under which a document can meet its partners.
+    """The coordinate values under which a document can meet its partners, as ``token``, with ``doc`` and its columns.
 
     A document needs ``COLLISIONS`` values that others share.  Of those, the
     ``COLLISIONS - 1`` most frequent are skipped: by the same order in every
     document, so a pair with enough collisions still shares one that is left.
+    ``met`` counts the documents that share a value with this one, once for
+    each value; it is highest for the text that others were copied from.
+    ``posted`` names all values that are left, so that two documents can tell
+    which of the lists they share comes first.
     """
-    tokens = classes.select("doc", "n_shingles", "bits", F.explode("signature").alias("token"))
+    tokens = classes.select("doc", "n_shingles", F.explode("signature").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     order = Window.partitionBy("doc").orderBy(F.col("n").desc(), "token")
-    return tokens.join(shared, "token").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") >= COLLISIONS).select("token", "doc", "n_shingles", "bits")
+    whole = Window.partitionBy("doc")
+    return tokens.join(shared, "token").select(
+        "token", "doc", "n_shingles", F.row_number().over(order).alias("place"), F.sum("n").over(whole).alias("met")).where(
+        F.col("place") >= COLLISIONS).drop("place").withColumn("posted", F.collect_list(F.hash("token")).over(whole))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,9 +144,11 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
     what is similar, and takes those leaders out.  Lists whose documents have
     all come together are settled; the others get ``MORE_LEADERS`` times as
     many leaders in the next turn, until every pair of different components
-    has been compared.  A pair ends there if it collides too rarely, or if one
-    of the sets shares fewer shingles with all others than the pair would need
-    in common.
+    has been compared.  The documents that ``met`` most others lead, since
+    edited copies are often similar to their original but not to one another.
+    A pair ends there if it collides too rarely, if one of the sets shares
+    fewer shingles with all others than the pair would need in common, or if
+    the pair also shares another list that is responsible for it.
     """
     links: list[DataFrame] = []
     components, leaders = None, 1
@@ -157,21 +161,23 @@ def linked_components(lists: DataFrame, sets: DataFrame) -> DataFrame:
                 "component_id", F.coalesce("component_id", "doc"))
         unsettled = marked.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
         marked = marked.join(unsettled.where("low < high").select("token"), "token", "left_semi")
-        order = Window.partitionBy("token").orderBy(F.xxhash64("doc"), "doc")
+        order = Window.partitionBy("token").orderBy(F.col("met").desc(), "doc")
         marked = stored(marked.withColumn("place", F.row_number().over(order)), "lists")
         if marked.isEmpty():
             break
         lead = marked.where(F.col("place") <= leaders).select(
             "token", F.col("doc").alias("leader"), F.col("component_id").alias("its"), F.col("place").alias("first"),
-            F.col("n_shingles").alias("n"), F.col("shared").alias("its_shared"), F.col("bits").alias("its_bits"))
+            F.col("n_shingles").alias("n"), F.col("shared").alias("its_shared"), F.col("sketch").alias("its_sketch"),
+            F.col("posted").alias("its_posted"))
         alike = ((part + whole) * F.least("shared", "its_shared") >= part * (F.col("n") + F.col("n_shingles"))) & (
-            differing("bits", "its_bits") <= COORDINATES - COLLISIONS)
+            differing("sketch", "its_sketch") <= DIFFERENT) & (
+            F.array_min(F.array_intersect("posted", "its_posted")) == F.hash("token"))
         pairs = stored(marked.join(lead, "token").where("place > first and component_id <> its").where(alike).select(
             F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "pairs")
         if not pairs.isEmpty():
             links.append(stored(_confirmed(pairs, sets), "links"))
             components = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
-        lists = marked.where(F.col("place") > leaders).select("token", "doc", "n_shingles", "shared", "bits")
+        lists = marked.where(F.col("place") > leaders).drop("place", "component_id")
         leaders *= MORE_LEADERS
     if components is None:
         components = lists.select(F.col("doc").alias("node"), F.col("doc").alias("component_id")).limit(0)
@@ -193,13 +199,13 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     signed = stored(signatures(docs, id_col, text_col), "signatures")
     same_set = ["n_shingles", "set_hash"]
     classes = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(
-        F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"),
-        F.min_by("bits", "doc").alias("bits"))
+        F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"))
     lists = stored(postings(classes), "postings")
     wanted = lists.select(F.col("doc").alias(id_col)).distinct()
     again = signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, True)
-    sets = stored(again.select("doc", "signature", "shingles"), "sets").dropDuplicates(["doc"])
-    components = linked_components(stored(lists.join(coverable(sets), "doc"), "postings"), sets)
+    sets = stored(again.select("doc", "signature", "shingles", "sketch"), "sets").dropDuplicates(["doc"])
+    lists = lists.join(coverable(sets), "doc").join(sets.select("doc", "sketch"), "doc")
+    components = linked_components(stored(lists, "postings"), sets)
     least = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(F.min("doc").alias("node"))
     known = least.join(components, "node", "left").select(
         *same_set, F.coalesce("component_id", "node").alias("component_id"))

@@ -75,8 +75,9 @@ def minhash(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     numbers = np.arange(1, coordinates + 1, dtype=_UINT)
     factor, shift = mix(numbers) | _UINT(1), mix(numbers + _UINT(1 << 20))
     least = np.full(coordinates, np.iinfo(_UINT).max, _UINT)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at:at + 4096, None] * factor + shift
+    rows = max(1, (1 << 18) // coordinates)  # intermediate values stay in the processor's cache
+    for at in range(0, len(shingles), rows):
+        part = shingles[at:at + rows, None] * factor + shift
         part ^= part >> _UINT(32)
         np.minimum(least, part.min(axis=0), out=least)
     return mix(least + numbers * _UINT(_ODD))

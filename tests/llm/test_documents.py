@@ -76,7 +76,7 @@ def test_alike_sets_meet_behind_leaders_that_match_nothing(spark):
     docs = spark.createDataFrame([*texts, (20, alike), (21, alike + " end")], "doc_id long, text string")
     sets = near_copies.signatures(docs, "doc_id", "text", True)
     lists = sets.select(F.lit(1).cast("long").alias("token"), "doc", "n_shingles", F.col("n_shingles").alias("shared"),
-                        "bits")
+                        "sketch", (-F.col("doc")).alias("met"), F.array(F.hash("token")).alias("posted"))
     found = near_copies.linked_components(lists, sets.select("doc", "signature", "shingles")).collect()
     assert {tuple(r) for r in found} == {(20, 20), (21, 20)}
 
