@@ -86,8 +86,8 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
     """The incidents and locations tables after applying a cleaned refresh.
 
     Refreshed keys take every value from their refresh record and keep their
-    location id when they had one; keys without one get new ids above every
-    id in use.  Other keys and unreferenced locations stay as stored.
+    location id when they had one of their own; keys without one, or that
+    shared it with another incident, get new ids above every id in use.  Other keys and unreferenced locations stay as stored.
     """
     new_incidents, new_locations, _ = merge_refresh_with_view(incidents, locations, refresh)
     return new_incidents, new_locations
@@ -97,20 +97,22 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
                             refresh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """As ``merge_refresh``, plus the merged rows per key (incident and location values joined)."""
     stored = stored_incidents(incidents, locations)
+    held = stored.where("location_id IS NOT NULL").groupBy("location_id").agg(F.count("*").alias("_holders"))
+    stored = stored.join(held.where("_holders > 1"), "location_id", "left")
     fresh = as_table_values(refresh)
     # Joined once; the new ids and both tables are cut from this copy.
     merged = materialize(
-        stored.select("incident_key", F.col("location_id").alias("_old_id"),
+        stored.select("incident_key", F.col("location_id").alias("_old_id"), "_holders",
                       *[F.col(c).alias(f"_old_{c}") for c in INCIDENT_VALUES + LOCATION_VALUES])
               .join(fresh.withColumn("_fresh", F.lit(True)), "incident_key", "full_outer"))
     in_refresh = F.col("_fresh").isNotNull()
-    needs_id = merged.where(in_refresh & F.col("_old_id").isNull()).select("incident_key")
+    needs_id = merged.where(in_refresh & (F.col("_old_id").isNull() | F.col("_holders").isNotNull())).select("incident_key")
     top = F.greatest(
         locations.agg(F.max("location_id")).scalar(), incidents.agg(F.max("location_id")).scalar())
     new_ids = ordering.with_position(needs_id, [F.col("incident_key").asc()], "_pos").select(
         "incident_key", (F.coalesce(top, F.lit(0)) + F.col("_pos")).alias("_new_id"))
     merged = merged.join(new_ids, "incident_key", "left").withColumn(
-        "location_id", F.coalesce("_old_id", "_new_id"))
+        "location_id", F.coalesce("_new_id", "_old_id"))
     values = {c: F.when(in_refresh, F.col(c)).otherwise(F.col(f"_old_{c}"))
               for c in INCIDENT_VALUES + LOCATION_VALUES}
     # Built from checkpointed rows and ids, so every read of it gives the same ids.
@@ -159,13 +161,15 @@ FROM (SELECT f.incident_key, s.incident_key AS known,
 
 QUARTERLY_REFRESH_UPSERT_SQL = f"""
 WITH fresh AS {_FRESH_SQL}, stored AS {_STORED_SQL},
+  own AS (SELECT incident_key,
+            CASE WHEN count(*) OVER (PARTITION BY location_id) = 1 THEN location_id END AS location_id FROM stored),
   top AS (SELECT greatest(coalesce((SELECT max(location_id) FROM locations), 0),
                           coalesce((SELECT max(location_id) FROM incidents), 0)) AS m),
   new_ids AS (SELECT f.incident_key, (SELECT m FROM top) + row_number() OVER (ORDER BY f.incident_key) AS new_id
-              FROM fresh f LEFT JOIN stored s ON f.incident_key = s.incident_key WHERE s.location_id IS NULL)
+              FROM fresh f LEFT JOIN own s ON f.incident_key = s.incident_key WHERE s.location_id IS NULL)
 SELECT f.incident_key, CAST(coalesce(s.location_id, n.new_id) AS BIGINT) AS location_id,
   {", ".join(f"f.{c}" for c in INCIDENT_VALUES + LOCATION_VALUES)}
-FROM fresh f LEFT JOIN stored s ON f.incident_key = s.incident_key
+FROM fresh f LEFT JOIN own s ON f.incident_key = s.incident_key
 LEFT JOIN new_ids n ON f.incident_key = n.incident_key
 UNION ALL
 SELECT * FROM stored WHERE incident_key NOT IN (SELECT incident_key FROM fresh)"""

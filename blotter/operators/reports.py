@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.functions import calendar, text
-from blotter.operators.views import ANALYSIS_VIEW_SQL, FILTERED_VIEW_SQL, GEOCODED_VIEW_SQL
+from blotter.operators.views import ANALYSIS_VIEW_SQL, FILTERED_VIEW_SQL, GEOCODED_VIEW_SQL, DashboardFilter
 
 
 def _count_by(rows: DataFrame, *cols: str) -> DataFrame:
@@ -23,6 +23,14 @@ def _count_by(rows: DataFrame, *cols: str) -> DataFrame:
     return rows.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
 
 
+def coverage_by_year(view: DataFrame) -> DataFrame:
+    """Per year, how many incidents the unset filter shows and which field the others lack."""
+    return view.groupBy("year").agg(
+        F.count("*").alias("incidents"), F.count_if(DashboardFilter().predicate()).alias("shown"),
+        F.count_if(F.col("boro").isNull()).alias("missing_borough"),
+        F.count_if(F.col("loc_of_occur_desc").isNull()).alias("missing_location_type"))
+
+
 def count_by_year(rows: DataFrame) -> DataFrame:
     """Rows per year; years without rows are absent."""
     return _count_by(rows, "year")
@@ -287,3 +295,10 @@ MAP_DENSITY_GRID_SQL = f"""
 SELECT CAST(floor(latitude * 100) AS BIGINT) AS lat_cell, CAST(floor(longitude * 100) AS BIGINT) AS lon_cell,
   count(*) AS count
 FROM ({GEOCODED_VIEW_SQL}) g GROUP BY 1, 2"""
+
+COVERAGE_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS incidents,
+  count(*) FILTER (year IS NOT NULL AND boro IS NOT NULL AND loc_of_occur_desc IS NOT NULL) AS shown,
+  count(*) FILTER (boro IS NULL) AS missing_borough,
+  count(*) FILTER (loc_of_occur_desc IS NULL) AS missing_location_type
+FROM ({ANALYSIS_VIEW_SQL}) v GROUP BY year"""

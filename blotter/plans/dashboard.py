@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.functions import calendar, text
-from blotter.operators.views import DashboardFilter, filter_incidents
+from blotter.operators.views import FILTERED_VIEW_SQL, DashboardFilter, filter_incidents
 from blotter.session import materialize
 
 _DIMENSIONS = ("year", "boro", "hour", "month_name", "day_of_week",
@@ -103,6 +103,28 @@ def dashboard_report(view: DataFrame, flt: DashboardFilter = DashboardFilter())
     return out
 
 
+#: Sections of the cube besides the total, by the column that they count.
+CUBE_SECTIONS = {"hour": "hour", "month_name": "month", "day_of_week": "weekday",
+                 "loc_classfctn_desc": "location_class", "precinct": "precinct"}
+
+
+def dashboard_cube(view: DataFrame) -> DataFrame:
+    """Counts from which the figures of any filter state follow by adding up.
+
+    One row per year, borough, stored location type, section and label; a row
+    without a value is left out of that section only.
+    """
+    keys, columns = ["year", "boro", "loc_of_occur_desc"], list(CUBE_SECTIONS)
+    section, label = F.lit("total"), F.lit("All")
+    for c, name in CUBE_SECTIONS.items():
+        value = F.concat(F.lit("Precinct "), F.col(c)) if c == "precinct" else F.col(c).cast("string")
+        section = F.when(F.grouping(c) == 0, F.lit(name)).otherwise(section)
+        label = F.when(F.grouping(c) == 0, value).otherwise(label)
+    counts = filter_incidents(view).groupingSets([keys, *([*keys, c] for c in columns)], *keys, *columns).agg(
+        section.alias("section"), label.alias("label"), F.count("*").alias("count"))
+    return counts.where("label IS NOT NULL").select(*keys, "section", "label", "count")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): the report under the default filter, section by section.
 
@@ -132,3 +154,11 @@ def _dashboard_sql() -> str:
 
 
 DASHBOARD_REPORT_SQL = _dashboard_sql()
+
+# The cube, section by section.
+DASHBOARD_CUBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT year, boro, loc_of_occur_desc, '{section}' AS section, {label} AS label, count(*) AS count
+FROM ({FILTERED_VIEW_SQL}) v WHERE {label} IS NOT NULL GROUP BY ALL"""
+    for section, label in [("total", "'All'"), ("hour", "CAST(hour AS VARCHAR)"), ("month", "month_name"),
+                           ("weekday", "day_of_week"), ("location_class", "loc_classfctn_desc"),
+                           ("precinct", "'Precinct ' || CAST(precinct AS VARCHAR)")])

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from blotter.operators import audits, cleaning, modelling, ordering, validation
-from blotter.schemas import CLEAN_SCHEMA, INCIDENTS_SCHEMA, LOCATIONS_SCHEMA
+from blotter.operators import audits, cleaning, modelling, ordering, refresh, validation
+from blotter.schemas import CLEAN_SCHEMA, INCIDENTS_SCHEMA, LOCATIONS_SCHEMA, RECORD_FIELDS
 from blotter.session import materialize
-from blotter.sources import csv
+from blotter.sources import csv, feed
 
 LOADED_MIN_ROWS = 100
 
@@ -108,6 +108,17 @@ def _is_loaded(spark: SparkSession, store: TableStore) -> bool:
     return cur is not None and bool(load_guard(spark, cur.incidents_path).first()["loaded"])
 
 
+def replace_tables(store: TableStore, incidents: DataFrame, locations: DataFrame) -> None:
+    """Write both tables, check their keys as written, and only then make them the current ones."""
+    staged = store.stage(incidents, locations)
+    checks = validation.check_key_constraints(store.spark.read.parquet(staged.incidents_path),
+                                              store.spark.read.parquet(staged.locations_path))
+    broken = checks.where(F.col("violations") > 0).collect()
+    if broken:
+        raise RuntimeError(f"key checks failed, nothing replaced: {[tuple(r) for r in broken]}")
+    store.commit(staged)
+
+
 def etl_full_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Load fetched raw records into the store at ``target`` and return its audit row.
 
@@ -125,17 +136,43 @@ def etl_full_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
         clean.where(F.col("incident_key").isNull()).write.parquet(f"{target}/quarantine/{run}")
         numbered = ordering.assign_sequential_id(clean.where(F.col("incident_key").isNotNull()))
         # clean_records leaves one row per key, so the split needs no second de-duplication.
-        staged = store.stage(modelling.build_incidents(numbered, dedup=False), modelling.build_locations(numbered))
-        checks = validation.check_key_constraints(spark.read.parquet(staged.incidents_path),
-                                                  spark.read.parquet(staged.locations_path))
-        broken = checks.where(F.col("violations") > 0).collect()
-        if broken:
-            raise RuntimeError(f"key checks failed, nothing replaced: {[tuple(r) for r in broken]}")
-        store.commit(staged)
+        replace_tables(store, modelling.build_incidents(numbered, dedup=False), modelling.build_locations(numbered))
     incidents, locations = store.tables()
     return audits.load_audit(incidents, locations)
 
 
+def load_from_api(spark: SparkSession, responses: DataFrame, target: str) -> DataFrame:
+    """Load every record of a paged fetch into the store at ``target``; returns the loaded incidents.
+
+    Nothing is fetched when the store is already loaded, and an incomplete
+    fetch fails before anything is written.  The load's audit row is added to
+    ``audits`` in the store.
+    """
+    store = TableStore(spark, target)
+    if not _is_loaded(spark, store):
+        raw = feed.number_records(feed.paged_records(responses)).drop(*refresh.PAGE_ORDER)
+        etl_full_load(spark, materialize(raw), target).write.mode("append").parquet(f"{target}/audits")
+    return refresh.merged_view(*store.tables())
+
+
+def refresh_store(spark: SparkSession, responses: DataFrame, target: str) -> DataFrame:
+    """Apply a refresh from the records API to the loaded store at ``target``; returns its incidents.
+
+    Known incidents keep their location ids.  Records without a key are
+    quarantined.  The store stays as it was when the fetch is incomplete or a
+    key check fails, and applying the same refresh again changes nothing.
+    """
+    store = TableStore(spark, target)
+    tables = store.tables()
+    if tables is None:
+        raise RuntimeError(f"no tables to refresh at {target}")
+    records = feed.paged_records(responses, fields=list(RECORD_FIELDS))
+    clean = materialize(cleaning.clean_records(records, sort=False, order=refresh.PAGE_ORDER))
+    clean.where("incident_key IS NULL").write.parquet(f"{target}/quarantine/{time.time_ns():020d}")
+    replace_tables(store, *refresh.merge_refresh(*tables, clean.where("incident_key IS NOT NULL")))
+    return refresh.merged_view(*store.tables())
+
+
 # Reference SQL (DuckDB): the audit of a load into an empty target.
 ETL_FULL_LOAD_SQL = f"""
 SELECT count(*) AS incidents_rows, count(*) AS locations_rows,

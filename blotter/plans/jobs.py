@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import (
-    audits, cleaning, modelling, ordering, reports, sampling, sketches, validation, views,
+    audits, cleaning, modelling, ordering, proximity, reports, sampling, sketches, validation, views,
 )
 from blotter.operators import refresh as refresh_ops
 from blotter.plans import dashboard, etl
@@ -285,8 +285,31 @@ def dashboard_report_selected(spark, tables_dir, flt=views.DashboardFilter(2018,
     return dashboard.dashboard_report(view(spark, tables_dir), flt)
 
 
+def dashboard_cube(spark, tables_dir):
+    """Counts per year, borough, location type and label, written as a table and read back."""
+    path = scratch_path(spark, "dashboard-cube")
+    dashboard.dashboard_cube(view(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dashboard_coverage_by_year(spark, tables_dir):
+    """How many incidents of each year the dashboard leaves out, and for which missing field."""
+    return reports.coverage_by_year(view(spark, tables_dir))
+
+
+def near_repeat_incidents(spark, tables_dir):
+    """Incidents of the two weeks before within 1,000 feet of each incident."""
+    return proximity.near_repeats(read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations"))
+
+
 # -- validation and audits -------------------------------------------------
 
+def fatal_share_by_year_borough(spark, tables_dir):
+    """Share of incidents with at least one death, per year and borough."""
+    raw = raw_records(spark, tables_dir)
+    return audits.fatal_share(raw, cleaning.clean_records(raw, sort=False))
+
+
 def check_key_constraints(spark, tables_dir):
     """Violation counts of the loaded tables' key rules."""
     return validation.check_key_constraints(read_table(spark, tables_dir, "incidents"),
@@ -404,6 +427,11 @@ def etl_full_load(spark, tables_dir):
     return etl.etl_full_load(spark, raw_records(spark, tables_dir), scratch_path(spark, "store"))
 
 
+def api_full_load(spark, tables_dir):
+    """Fetch all pages of the records API into a new table store and return what was loaded."""
+    return etl.load_from_api(spark, feed_pages(spark, tables_dir), scratch_path(spark, "store"))
+
+
 def refresh_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records of the quarterly refresh, first arrival in paging order per key."""
     # Only the known fields reach the tables, so skip looking for other ones.  Arrival
