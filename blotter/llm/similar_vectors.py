@@ -1,8 +1,8 @@
-"""Near-duplicate embeddings: one small-world graph per shard, every shard searched for every vector."""
+"""Near-duplicate embeddings: every vector is compared with every other one, shard by shard."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,36 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.hnsw import SmallWorld
 from blotter.session import materialize
 
-#: Vectors that one graph may hold, the least number of graphs, and queries in one task.
+#: Vectors in one shard, the least number of shards, and queries in one task.
 SHARD_ROWS = 100_000
 SHARDS = 8
 QUERY_ROWS = 10_000
-#: First beam width, and the recall that a brute-force audit must find before a shard's answers count.
-BEAM = 24
-RECALL = 0.995
-AUDITED = 128
-#: How far below the threshold a search still follows links of the graph.
-MARGIN = 0.08
+#: Cosines computed at a time.
+CELLS = 4_000_000
 
 
 def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
-def _graph_of(table: pa.Table) -> pa.Table:
-    """One row that holds a shard's vectors and graph."""
+def _packed(table: pa.Table) -> pa.Table:
+    """One row that holds a shard's vectors."""
     table = table.sort_by("id")
-    vectors = _rows(table["vector"])
-    graph = SmallWorld(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     return pa.table({
         "size": table["size"][:1], "shard": table["shard"][:1],
         "ids": pa.array([np.array(table["id"]).astype(np.int64).tobytes()], pa.binary()),
         "copies": pa.array([np.array(table["copies"]).astype(np.int64).tobytes()], pa.binary()),
-        "vectors": pa.array([vectors.tobytes()], pa.binary()),
-        "layers": pa.array([[layer.tobytes() for layer in graph.layers]], pa.list_(pa.binary()))})
+        "vectors": pa.array([_rows(table["vector"]).tobytes()], pa.binary())})
 
 
 class Forest:
@@ -57,28 +49,23 @@ class Forest:
             nodes = above
 
 
-def hits(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold: float) -> list[np.ndarray]:
-    """For each query the vectors with a cosine of at least ``threshold``.
+def hits(exact: np.ndarray, queries: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """For each query the vectors with a cosine of at least ``threshold``; all have a length of 1.
 
-    A block is searched again with twice the beam while an audit of some of
-    its queries by brute force finds less than ``RECALL`` of their links.
+    Single precision decides all pairs but those within its rounding error
+    of the threshold, which are computed again in double precision.
     """
-    unit = queries.astype(np.float32)
-    audited = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
-    truth = (queries[audited] @ exact.T >= threshold).sum(axis=1)
-    width = BEAM
-    while True:
-        found = []
-        for at in range(0, len(queries), 512):
-            ids, sims = graph.nearest(unit[at:at + 512], width)
-            for k in range(len(ids)):
-                start = ids[k][sims[k] >= threshold - MARGIN]
-                near = graph.around(unit[at + k], start, threshold - MARGIN) if len(start) else start
-                found.append(near[exact[near] @ queries[at + k] >= threshold] if len(near) else near)
-        got = sum(len(found[k]) for k in audited)
-        if got >= RECALL * truth.sum() or width >= len(exact):
-            return found
-        width *= 2
+    single = exact.astype(np.float32).T
+    error = (exact.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    step = max(1, CELLS // len(exact))
+    for at in range(0, len(queries), step):
+        block = queries[at:at + step]
+        for query, cosines in zip(block, block.astype(np.float32) @ single):
+            near = np.flatnonzero(cosines >= threshold - error)
+            sure = cosines[near] >= threshold + error
+            if not sure.all():
+                sure[~sure] = exact[near[~sure]] @ query >= threshold
+            yield near[sure]
 
 
 def _search(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -89,11 +76,10 @@ def _search(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
             names, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies"))
             exact = np.frombuffer(row["vectors"], np.float64).reshape(len(names), -1)
             exact = exact / np.linalg.norm(exact, axis=1, keepdims=True)
-            graph = SmallWorld(exact, [np.frombuffer(x, np.int32).reshape(len(names), -1) for x in row["layers"]])
             vectors = _rows(queries["vector"])
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             forest = Forest(len(names))
-            for own, near in zip(queries["id"].to_pylist(), hits(graph, exact, vectors, threshold)):
+            for own, near in zip(queries["id"].to_pylist(), hits(exact, vectors, threshold)):
                 near = near[names[near] != own]
                 if not len(near):
                     continue
@@ -133,10 +119,10 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9, id_col: st
         "size", F.size("vector")))
     count = classes.count()
     shards, slices = max(SHARDS, -(-count // SHARD_ROWS)), max(1, -(-count // QUERY_ROWS))
-    kind = "size int, shard int, ids binary, copies binary, vectors binary, layers array<binary>"
-    graphs = materialize(classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy(
-        "size", "shard").applyInArrow(_graph_of, kind))
-    index = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    kind = "size int, shard int, ids binary, copies binary, vectors binary"
+    packed = materialize(classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy(
+        "size", "shard").applyInArrow(_packed, kind))
+    index = packed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     queries = classes.select("id", "vector", "size", F.pmod(F.xxhash64("id", F.lit(3)), F.lit(slices)).cast("int").alias(
         "slice"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     keys = ["size", "shard", "slice"]

@@ -180,6 +180,19 @@ def test_similar_vectors_equal_brute_force(spark):
     assert got[205]["component_id"] == 7 and all(got[k]["n_links"] == 0 and got[k]["kept"] for k, _ in odd)
 
 
+def test_all_links_between_crowded_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "SHARDS", 2)
+    draw = np.random.default_rng(1)
+    centre = draw.normal(size=64)
+    x = centre / np.linalg.norm(centre) + draw.normal(size=(8000, 64)) * 0.08  # alike, yet below the threshold
+    x[6000:] = x[4000:6000] + draw.normal(size=(2000, 64)) * 0.036
+    got = by_id(similar_vectors.similar_vector_groups(
+        spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")), "vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert sum(got[k]["n_links"] != links[k] for k in range(8000)) == 0
+
+
 def test_url_rules(spark):
     rules = url_rules.parse_rules(spark, [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
                                           ("allow", "com/fr/"), ("block", "com/de/")])
