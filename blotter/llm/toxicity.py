@@ -48,18 +48,21 @@ def shape(text: str | None) -> list[float]:
             float((data <= 32).sum()) / n, float((data == 10).sum()) / n, float(np.log1p(len(text))) / 10]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 2e-4, steps: int = 300) -> np.ndarray:
-    """Weights of a logistic regression (the last one is the bias), by accelerated gradient steps."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, shares: np.ndarray, l2: float = 2e-4, steps: int = 300) -> np.ndarray:
+    """Weights of a logistic regression (the last one is the bias), by accelerated gradient steps.
+
+    Each row counts in proportion to its entry in ``shares``.
+    """
     x = np.column_stack([x, np.ones(len(x), x.dtype)])
     w = momentum = np.zeros(x.shape[1], x.dtype)
-    y = y.astype(x.dtype)
-    rate = x.dtype.type(4 / max(float(np.square(x).sum(axis=1).mean()), 1.0))
+    y, shares = y.astype(x.dtype), (shares / shares.sum()).astype(x.dtype)
+    rate = x.dtype.type(4 / max(float(np.square(x).sum(axis=1) @ shares), 1.0))
     for k in range(steps):
         ahead = w + x.dtype.type(k / (k + 3)) * (w - momentum)
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
         penalty = x.dtype.type(l2) * ahead
         penalty[-1] = 0
-        momentum, w = w, ahead - rate * (x.T @ (p - y) / x.dtype.type(len(y)) + penalty)
+        momentum, w = w, ahead - rate * (x.T @ ((p - y) * shares) + penalty)
     return w
 
 
@@ -97,17 +100,19 @@ class ClassifierChain:
         return x[:, x.shape[1] - len(self.weights):]
 
 
-def fit_chain(x: np.ndarray, y: np.ndarray, categories: list[str], features: dict[str, int]) -> ClassifierChain:
-    """Train the chain; the columns of ``y`` are the categories."""
+def fit_chain(x: np.ndarray, y: np.ndarray, shares: np.ndarray, categories: list[str],
+              features: dict[str, int]) -> ClassifierChain:
+    """Train the chain; the columns of ``y`` are the categories, ``shares`` says how much each row counts."""
     chain = ClassifierChain(categories, features)
     fold = np.arange(len(x)) % FOLDS
     for k in range(len(categories)):
-        chain.weights.append(fit_logistic(x, y[:, k]))
+        chain.weights.append(fit_logistic(x, y[:, k], shares))
         if k == len(categories) - 1:  # no later model needs its probabilities
             break
         held = np.zeros(len(x), x.dtype)
         for f in range(FOLDS):
-            held[fold == f] = probability(x[fold == f], fit_logistic(x[fold != f], y[fold != f, k]))
+            rest = fold != f
+            held[~rest] = probability(x[~rest], fit_logistic(x[rest], y[rest, k], shares[rest]))
         x = np.column_stack([x, held])
     return chain
 
@@ -117,15 +122,17 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: dict[st
     """Fit a chain for ``categories`` (a condition on ``labels`` for each), the target last.
 
     About ``per_class`` labelled documents with and as many without the last
-    category are used, whole.  Stems enter by their chi-squared statistic on
-    that sample.  Documents without a text or a label are left out.
+    category are used, whole.  Each counts for all the labelled documents that
+    it stands for, so probabilities keep to the share of the categories among
+    the labels, however many there are.  Stems enter by their chi-squared
+    statistic on that sample.  Documents without a text or a label are left out.
     """
     names = list(categories)
     marks = labels.select(id_col, *(F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in categories.items()))
     marks = marks.groupBy(id_col).agg(*(F.max(n).alias(n) for n in names))
-    chosen = sample_per_class(marks, names[-1], F.col(id_col), per_class)
+    chosen = sample_per_class(marks, names[-1], F.col(id_col), per_class, "_weight")
     rows = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(
-        chosen, id_col).select(text_col, F.array(*names).alias("marks"))
+        chosen, id_col).select(text_col, F.array(*names).alias("marks"), "_weight")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: list[Counter] = [Counter() for _ in range(len(names) + 1)]
@@ -162,16 +169,16 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: dict[st
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = [chain.row(text.as_py()).astype(np.float32) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1)],
-                                             ["x", "marks"])
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), *batch.columns[1:]],
+                                             ["x", "marks", "weight"])
 
-    table = rows.mapInArrow(vectors, "x binary, marks array<int>").toArrow()
+    table = rows.mapInArrow(vectors, "x binary, marks array<int>, weight double").toArrow()
     if not table.num_rows:
         return chain
     x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(table.num_rows, -1)
-    y = np.array(table["marks"].to_pylist(), float)
+    y, shares = np.array(table["marks"].to_pylist(), float), np.array(table["weight"])
     order = np.lexsort([x @ np.random.default_rng(5).normal(size=x.shape[1]).astype(np.float32)])
-    return fit_chain(x[order], y[order], names, features)
+    return fit_chain(x[order], y[order], shares[order], names, features)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, id_col: str = "doc_id", text_col: str = "text",

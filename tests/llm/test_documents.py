@@ -165,6 +165,16 @@ def test_toxicity_finds_unseen_endings(spark, no_docs):
     assert toxicity.score_toxicity(docs, untaught).where("toxic").count() == 0
 
 
+def test_toxicity_verdicts_do_not_depend_on_the_sample(spark):
+    rows = [(k, "plain " + ("doubtful" if k % 10 < 3 else "fine"), int(k % 10 == 0))
+            for k in range(2000)]  # one in three texts with the doubtful word is labelled toxic
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for per_class in (2000, 200):
+        chain = toxicity.train_toxicity_model(docs, docs, {"toxic": F.col("toxic") == 1}, per_class=per_class)
+        got = by_id(toxicity.score_toxicity(docs, chain))
+        assert all(abs(got[k]["p_toxic"] - 1 / 3) < 0.1 and not got[k]["toxic"] for k in (0, 1, 2))
+
+
 def test_similar_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(300, 16))
