@@ -24,17 +24,37 @@ from blotter.llm.labels import sample_per_class
 SAMPLE_PER_CLASS = 6_000
 VOCABULARY = 800
 FOLDS = 4
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters and marks of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+             "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+             "\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+")
+_RUN = re.compile(f"[{_UNSPACED}]+")
+#: Longest feature, in characters, of such a run.
+_PIECE = 5
 _SHAPE = 5
 
 
 def stems(word: str) -> list[str]:
-    """The word itself and its beginnings; offensive stems take many endings."""
-    return [word + "$", *(word[:n] for n in range(4, min(len(word), 7) + 1))]
+    """The word itself, its beginnings and its endings; offensive stems take many endings and end many compounds.
+
+    Of a piece of unspaced text, only the beginnings: another piece starts at each next character.
+    """
+    if _RUN.match(word):
+        return [word[:n] for n in range(min(2, len(word)), len(word) + 1)]
+    lengths = range(4, min(len(word), 7) + 1)
+    return [word + "$", *(word[:n] for n in lengths), *(word[-n:] + "$" for n in lengths if n < len(word))]
 
 
 def word_set(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+    """The words of a text, and the pieces that start at each character of its unspaced runs."""
+    text = (text or "").lower()
+    words = set(_WORD.findall(text))
+    if not text.isascii():
+        for run in _RUN.finditer(text):
+            start, stop = run.span()
+            words.update(text[k:min(k + _PIECE, stop)] for k in range(start, max(stop - 1, start + 1)))
+    return words
 
 
 def shape(text: str | None) -> list[float]:

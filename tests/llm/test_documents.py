@@ -8,6 +8,7 @@ import os
 import re
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -165,6 +166,20 @@ def test_toxicity_finds_unseen_endings(spark, no_docs):
     assert toxicity.score_toxicity(docs, untaught).where("toxic").count() == 0
 
 
+@pytest.mark.parametrize("column", [0, 1])
+def test_toxicity_sees_insults_inside_longer_runs(spark, column):
+    def text(k):  # made-up insults, late in a clause without spaces or at the end of a compound
+        calm = "".join(np.random.default_rng(k).choice(list("山川田中木林森日月火水金土"), 12))
+        first = "".join(np.random.default_rng(k).choice(list("abcdefghijklmn"), 8))
+        return (calm + ("怒鬼" if k % 4 == 0 else "") + calm[:5], first + ("grumble" if k % 4 == 0 else "gardens"))
+
+    docs = spark.createDataFrame([(k, text(k)[column], int(k % 4 == 0)) for k in range(500)],
+                                 "doc_id long, text string, toxic int")
+    chain = toxicity.train_toxicity_model(docs, docs.where("doc_id < 400"), {"toxic": F.col("toxic") == 1})
+    got = by_id(toxicity.score_toxicity(docs, chain))
+    assert all(got[k]["toxic"] == (k % 4 == 0) for k in range(400, 500))
+
+
 def test_toxicity_verdicts_do_not_depend_on_the_sample(spark):
     rows = [(k, "plain " + ("doubtful" if k % 10 < 3 else "fine"), int(k % 10 == 0))
             for k in range(2000)]  # one in three texts with the doubtful word is labelled toxic
