@@ -225,3 +225,13 @@ def test_an_unfinished_resumable_fetch_has_no_result(spark):
     fetch.run(_feed(spark, [(0, 0, 0, 0, 200, ["1", "2"])]))
     with pytest.raises(feed.IncompleteFetch):
         fetch.result()
+
+
+def test_a_resumed_fetch_keeps_fields_that_the_api_adds(spark):
+    added = F.when(F.col("page_offset") == 2, F.regexp_replace("body", "\\}", ', "New_Field": "x"}')).otherwise(F.col("body"))
+    pages = _feed(spark, [(0, 0, 0, 0, 200, ["1", "2"]), (1, 0, 2, 1, 200, ["3"])]).withColumn("body", added)
+    fetch = feed.ResumableFetch(spark, scratch_path(spark, "fetch-added"))
+    assert fetch.run(pages.where("page_offset = 0")) == 1 and fetch.run(pages) == 1
+    whole = feed.paged_records(pages)
+    assert fetch.result().columns == whole.columns and whole.columns[-1] == "new_field"
+    assert sorted(map(str, fetch.result().collect())) == sorted(map(str, whole.collect()))
