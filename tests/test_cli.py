@@ -5,7 +5,7 @@ from __future__ import annotations
 from blotter.__main__ import job_names, main
 from blotter.plans import jobs
 from blotter.session import scratch_path
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 
 
 def test_cli_writes_a_job_result(spark, sf0001):

@@ -15,7 +15,7 @@ from blotter.plans import etl, jobs
 from blotter.session import read_table, scratch_path
 from blotter.sources import feed
 from blotter.streaming.ingest import FEED_SCHEMA, IncidentStream
-from conftest import duck, rows_of_spark, rows_of_sql
+from comparing import duck, rows_of_spark, rows_of_sql
 
 T0 = dt.datetime(2026, 1, 1)
 

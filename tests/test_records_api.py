@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.schemas import RECORD_FIELDS
 from blotter.session import read_table, scratch_path
 from blotter.sources import api, feed
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 
 
 def _save_pages(spark, tables_dir) -> tuple[str, int]:
