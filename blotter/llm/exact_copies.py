@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.membership import having_ids, without_ids
 from blotter.session import materialize
 
 #: Characters that do not count when texts are compared: space, tab to carriage return.
@@ -52,8 +53,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = narrow.groupBy("_length", "_prefix").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     suspects = narrow.join(shared, ["_length", "_prefix"], "left_semi")
     if not digest_all:
-        ids = suspects.select(F.col("_id").alias(id_col)).distinct()
-        reread = _measured(docs.join(ids, id_col, "left_semi"), id_col, text_col)
+        ids = suspects.select("_id")
+        reread = _measured(having_ids(docs.select(id_col, text_col), ids, id_col), id_col, text_col)
         suspects = materialize(reread.select(*key, digest))
     best = F.max(F.struct("_chars", (-F.col("_id")).alias("_back")))
     groups = (suspects.groupBy("_length", "_prefix", "_digest")
@@ -73,5 +74,4 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns kept."""
-    dropped = exact_groups(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    return without_ids(docs, exact_groups(docs, id_col, text_col).where("not kept").select(id_col), id_col)

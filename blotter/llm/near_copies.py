@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
+from blotter.llm.membership import having_ids, without_ids
 from blotter.llm.shingles import minhash, shingle_set
 from blotter.llm.store import stored
 
@@ -201,8 +202,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = signed.where("n_shingles > 0 and doc is not null").groupBy(*same_set).agg(
         F.min("doc").alias("doc"), F.min_by("signature", "doc").alias("signature"))
     lists = stored(postings(classes), "postings")
-    wanted = lists.select(F.col("doc").alias(id_col)).distinct()
-    again = signatures(docs.select(id_col, text_col).join(wanted, id_col, "left_semi"), id_col, text_col, True)
+    again = signatures(having_ids(docs.select(id_col, text_col), lists.select("doc"), id_col), id_col, text_col, True)
     sets = stored(again.select("doc", "signature", "shingles", "sketch"), "sets").dropDuplicates(["doc"])
     lists = lists.join(coverable(sets), "doc").join(sets.select("doc", "sketch"), "doc")
     components = linked_components(stored(lists, "postings"), sets)
@@ -216,5 +216,4 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
-    dropped = near_copy_groups(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    return without_ids(docs, near_copy_groups(docs, id_col, text_col).where("not kept").select(id_col), id_col)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.labels import sample_per_class
+from blotter.llm.store import stored
 
 #: Labelled documents per class that the chain is fitted on, and word features it may use.
 SAMPLE_PER_CLASS = 6_000
@@ -151,8 +152,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: dict[st
     marks = labels.select(id_col, *(F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in categories.items()))
     marks = marks.groupBy(id_col).agg(*(F.max(n).alias(n) for n in names))
     chosen = sample_per_class(marks, names[-1], F.col(id_col), per_class, "_weight")
-    rows = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(
-        chosen, id_col).select(text_col, F.array(*names).alias("marks"), "_weight")
+    # The sample is bounded by per_class, so no text is shuffled to find it, and its rows are read once.
+    rows = stored(docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(
+        F.broadcast(chosen), id_col).select(text_col, F.array(*names).alias("marks"), "_weight"), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: list[Counter] = [Counter() for _ in range(len(names) + 1)]
