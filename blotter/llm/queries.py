@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    exact_copies, language, near_copies, packing, personal_data, repeated_passages, similar_vectors, tokens,
-    toxicity, url_rules,
+    exact_copies, language, near_copies, packing, personal_data, ranked_search, repeated_passages, similar_vectors,
+    spelling, tokens, toxicity, url_rules,
 )
 from blotter.session import read_table
 
@@ -86,3 +86,14 @@ def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Spans of personal data in every document."""
     docs = read_table(spark, tables_dir, "documents")
     return personal_data.find_personal_data(docs, personal_data.train_field(docs))
+
+
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "benchmark"),
+                                        read_table(spark, tables_dir, "documents"))
+
+
+def spelling_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, one in 97 damaged, with their likely right forms."""
+    return spelling.spelling_groups(spelling.count_words(read_table(spark, tables_dir, "documents"), damage=True))
