@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (
-    exact_copies, language, near_copies, packing, personal_data, ranked_search, repeated_passages, similar_vectors,
-    spelling, tokens, toxicity, url_rules,
+    exact_copies, language, near_copies, packing, page_text, personal_data, ranked_search, repeated_passages,
+    similar_vectors, spelling, tokens, toxicity, url_rules,
 )
 from blotter.session import read_table
 
@@ -97,3 +97,9 @@ def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words of all documents, one in 97 damaged, with their likely right forms."""
     return spelling.spelling_groups(spelling.count_words(read_table(spark, tables_dir, "documents"), damage=True))
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and the like."""
+    pages = read_table(spark, tables_dir, "pages")
+    return page_text.extract_text(pages.select("page_id", "url", "html"), page_text.train_page_model(pages))
