@@ -62,6 +62,14 @@ def test_paging_fails_on_an_unreadable_page(spark):
         feed.paged_records(pages, fields=["incident_key"]).collect()
 
 
+def test_only_needed_pages_must_be_readable(spark):
+    pages = _feed(spark, [(0, 0, 0, 0, 200, ["1", "2"]), (1, 0, 0, 9, 200, ["1", "2"]), (2, 0, 2, 1, 200, ["3"]),
+                          (3, 0, 4, 2, 200, ["4", "5"])])
+    cut = F.lit("[{\"incident_key\": ")  # a made-up truncated body: a page with a good retry, and one not needed
+    pages = pages.withColumn("body", F.when(F.col("fetch_id").isin(0, 3), cut).otherwise(F.col("body")))
+    assert sorted(r["incident_key"] for r in feed.paged_records(pages).collect()) == ["1", "2", "3"]
+
+
 def test_empty_source_gives_schema_and_no_rows(spark):
     out = feed.paged_records(_feed(spark, []), fields=list(feed.PAGE_FIELDS))
     assert out.count() == 0 and "incident_key" in out.columns
