@@ -130,11 +130,33 @@ class Bins:
                 room -= self.free[source] - before
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """How many bins the lengths need at least.
+
+    For each size up to half a bin, items too long to share one with an item
+    of that size stand alone; other long ones take a bin each, and what is
+    left from that size on must fit into the latter's room or need more bins.
+    And of items longer than a third of a bin two fit into one, and so on.
+    """
+    size = np.sort(np.array(lengths, np.int64))
+    if not len(size):
+        return 0
+    total = np.append(0, np.cumsum(size))
+    least = np.unique(np.append(size[2 * size <= capacity], 0))
+    alone = np.searchsorted(size, capacity - least, side="right")
+    half = np.searchsorted(size, capacity / 2, side="right")
+    first = np.searchsorted(size, least)
+    more = (total[half] - total[first]) - ((alone - half) * capacity - (total[alone] - total[half]))
+    shared = [-(-int((size * (k + 1) > capacity).sum()) // k) for k in range(1, 17)]
+    return max(*shared, int((len(size) - half + np.maximum(0, -(-more // capacity))).max()))
+
+
 def pack_lengths(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence number, offset there, and the sequence's free room, for each length."""
     bins = Bins(lengths, capacity)
     bins.best_fit()
-    bins.search()
+    if len(bins.items) > fewest_bins(lengths, capacity):
+        bins.search()
     number, offset, free = (np.zeros(len(lengths), np.int64) for _ in range(3))
     for b, items in enumerate(bins.items):
         at = 0

@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Stretches that the field is fitted on, and the most tokens in one span.
 SAMPLE_STRETCHES = 1_200
 LONGEST = 16
+#: Tokens whose candidate spans are held at a time.
+WINDOW = 1024
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -134,11 +137,34 @@ class Lattice:
 
 def lattice(text: str) -> Lattice:
     """Candidate spans of at most ``LONGEST`` tokens."""
-    offsets = [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
-    pairs = [(i, j) for j in range(1, len(offsets)) for i in range(max(0, j - LONGEST), j)]
+    offsets = token_offsets(text)
+    return cells_between(text, offsets, 1, len(offsets))
+
+
+def token_offsets(text: str) -> list[int]:
+    return [m.start() for m in _TOKEN.finditer(text)] + [len(text)]
+
+
+def long_numbers_lose(weights: np.ndarray) -> bool:
+    """Whether no span of over 19 digits can score above 0, unless it holds an at sign or starts with a plus."""
+    possible = [k for k in range(FEATURES) if k not in (0, 1, 2, 3, 4, 5, 9, 10, 11, 12, 13, 15, 16, 17)]
+    return bool((weights[0] + weights[5] + np.maximum(weights[possible], 0).sum(axis=0) <= 0).all())
+
+
+def cells_between(text: str, offsets: list[int], start: int, stop: int, short_only: bool = False) -> Lattice:
+    """Candidate spans whose last token ends at one of the offsets from number ``start`` to before ``stop``.
+
+    With ``short_only``, those that ``long_numbers_lose`` speaks of get no features, so they score 0.
+    """
+    pairs = [(i, j) for j in range(start, stop) for i in range(max(0, j - LONGEST), j)]
     features = np.zeros((len(pairs), FEATURES))
+    low = max(0, start - LONGEST)
+    sizes = [b - a if text[a] in "0123456789" else 0 for a, b in zip(offsets[low:stop], offsets[low + 1:stop])]
+    digits = [0, *accumulate(sizes)]
     for row, (i, j) in enumerate(pairs):
         a, b = offsets[i], offsets[j]
+        if short_only and digits[j - low] - digits[i - low] > 19 and text[a] != "+" and "@" not in text[a:b]:
+            continue
         features[row, span_features(text[a:b], text[a - 1:a] if a else "", text[b:b + 1])] = 1
     ends = np.array(pairs, int).reshape(-1, 2)
     return Lattice(offsets, ends[:, 0], ends[:, 1], features)
@@ -164,28 +190,34 @@ def gradient(cells: Lattice, gold: np.ndarray, weights: np.ndarray) -> np.ndarra
 
 
 def decode(text: str, weights: np.ndarray) -> list[Span]:
-    """The jointly best spans of one stretch."""
-    cells = lattice(text)
-    scores = cells.features @ weights
-    kinds, best = scores.argmax(axis=1), scores.max(axis=1)
-    size = len(cells.offsets)
-    total, back = np.zeros(size), np.full(size, -1)
-    by_last = np.searchsorted(cells.last, np.arange(size + 1))
-    for j in range(1, size):
-        rows = np.arange(by_last[j], by_last[j + 1])
-        reach = total[cells.first[rows]] + best[rows]
-        k = int(reach.argmax())
-        total[j] = total[j - 1]
-        if reach[k] > total[j]:
-            total[j], back[j] = reach[k], rows[k]
-    spans, j = [], size - 1
+    """The jointly best spans of one stretch.
+
+    Candidates are made and scored for ``WINDOW`` tokens at a time; only the
+    best one that ends at each token is kept.
+    """
+    offsets, short_only = token_offsets(text), long_numbers_lose(weights)
+    total = [0.0] * len(offsets)
+    best: list[tuple[int, int] | None] = [None] * len(offsets)
+    for start in range(1, len(offsets), WINDOW):
+        stop = min(start + WINDOW, len(offsets))
+        cells = cells_between(text, offsets, start, stop, short_only)
+        scores = cells.features @ weights
+        kinds, most = scores.argmax(axis=1), scores.max(axis=1).tolist()
+        row = 0
+        for j in range(start, stop):
+            total[j] = total[j - 1]
+            for i in range(max(0, j - LONGEST), j):
+                if total[i] + most[row] > total[j]:
+                    total[j], best[j] = total[i] + most[row], (i, int(kinds[row]))
+                row += 1
+    spans, j = [], len(offsets) - 1
     while j > 0:
-        if back[j] < 0:
+        if best[j] is None:
             j -= 1
             continue
-        row = back[j]
-        spans.append((int(kinds[row]), cells.offsets[cells.first[row]], cells.offsets[j]))
-        j = cells.first[row]
+        first, kind = best[j]
+        spans.append((kind, offsets[first], offsets[j]))
+        j = first
     return spans[::-1]
 
 

@@ -121,6 +121,14 @@ def test_swaps_empty_a_bin():
     assert sorted(map(len, bins.items))[0] == 0 and sorted(bins.free) == [0, 0, 10]
 
 
+def test_lengths_that_cannot_share_are_packed_at_once():
+    draw = np.random.default_rng(1)
+    for low, high, per_bin in ((1100, 1300, 1), (690, 760, 2)):
+        number, offset, free = packing.pack_lengths(draw.integers(low, high, 20_000).tolist(), 2048)
+        assert number.max() + 1 == 20_000 // per_bin and free.min() >= 0
+    assert packing.fewest_bins([], 10) == 0 and packing.fewest_bins([6, 5, 5, 4, 4, 4], 10) == 3
+
+
 def test_personal_data(spark, no_docs):
     joined = "call +1 (269) 555-3296 4524132264652876 now"  # made-up numbers, too close for the patterns
     rows = [(k, f"word{k} +1 (20{k % 10}) 555-01{k:02d} and a.b{k}@mail.example.com, 10.0.{k}.255 or 4111111111111111 in {k}999")
@@ -136,6 +144,18 @@ def test_personal_data(spark, no_docs):
     assert personal_data.train_field(no_docs).shape == (personal_data.FEATURES, 4)
 
 
+def test_long_tables_of_numbers_are_decoded_in_windows(monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = ["+1 (201) 555-0143 4524132264652876", "10.0.7.255 4111111111111111", "a.b@mail.example.com 77"] * 20
+    weights = personal_data.fit_field(rows[1:2] * 9 + ["+1 (201) 555-0143", "a.b@mail.example.com", "77 812"] * 9)
+    text = " ".join([str(draw.integers(10 ** draw.integers(1, 18))) for _ in range(400)] + rows)  # made-up numbers
+    whole = personal_data.decode(text, weights)
+    monkeypatch.setattr(personal_data, "WINDOW", 7)
+    assert personal_data.decode(text, weights) == whole and len(whole) > 50
+    monkeypatch.setattr(personal_data, "long_numbers_lose", lambda _: False)
+    assert personal_data.decode(text, weights) == whole
+
+
 def test_language_on_held_out_documents(spark, no_docs):
     words = {"en": "the and of with that this from have", "de": "der und mit nicht auch eine sich werden"}  # made up
     rows = [(k, " ".join(np.random.default_rng(k).choice(words[lang].split(), 30)), lang)
