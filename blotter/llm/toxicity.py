@@ -25,6 +25,9 @@ from blotter.llm.store import stored
 SAMPLE_PER_CLASS = 6_000
 VOCABULARY = 800
 FOLDS = 4
+#: Stems that a task counts before it passes them on, and documents scored at a time.
+HELD_STEMS = 100_000
+SCORED_ROWS = 512
 #: Letters and marks of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
              "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
@@ -158,18 +161,25 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: dict[st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: list[Counter] = [Counter() for _ in range(len(names) + 1)]
+
+        def emptied() -> pa.RecordBatch:
+            keys = list(total[0])
+            ends = np.arange(0, len(total) * len(keys) + 1, len(total), dtype=np.int32)
+            values = np.column_stack([np.fromiter((c[s] for s in keys), np.int64, len(keys)) for c in total])
+            made = [pa.array(keys, pa.string()), pa.ListArray.from_arrays(ends, values.ravel())]
+            for counter in total:
+                counter.clear()
+            return pa.RecordBatch.from_arrays(made, ["stem", "n"])
+
         for batch in batches:
             for text, mark in zip(batch.column(0), batch.column(1).to_pylist()):
                 found = {s for word in word_set(text.as_py()) for s in stems(word)}
                 for counter, on in zip(total, [1, *mark]):
                     if on:
                         counter.update(found)
-        keys = list(total[0])
-        for at in range(0, len(keys), 50_000):
-            part = keys[at:at + 50_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.string()), pa.array([[c[s] for c in total] for s in part], pa.list_(pa.int64()))],
-                ["stem", "n"])
+                if len(total[0]) > HELD_STEMS:
+                    yield emptied()
+        yield emptied()
 
     counts = rows.mapInArrow(count, "stem string, n array<long>").groupBy("stem").agg(
         *(F.sum(F.col("n")[k]).alias(f"n{k}") for k in range(len(names) + 1)))
@@ -216,13 +226,15 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            p = np.zeros((len(texts), len(names)))
-            full = [k for k, text in enumerate(texts) if text]
-            if full and chain.weights:
-                p[full] = chain.predict(np.array([chain.row(texts[k]) for k in full]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, p.T), pa.array(p[:, -1] >= threshold)],
-                                             [id_col, *names, "toxic"])
+            for start in range(0, batch.num_rows, SCORED_ROWS):
+                part = batch.slice(start, SCORED_ROWS)
+                texts = part.column(1).to_pylist()
+                p = np.zeros((len(texts), len(names)))
+                full = [k for k, text in enumerate(texts) if text]
+                if full and chain.weights:
+                    p[full] = chain.predict(np.array([chain.row(texts[k]) for k in full]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *map(pa.array, p.T), pa.array(p[:, -1] >= threshold)], [id_col, *names, "toxic"])
 
     fields = ", ".join(f"`{n}` double" for n in names)
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, {fields}, toxic boolean")
