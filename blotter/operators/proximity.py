@@ -1,10 +1,12 @@
-"""Incidents that follow others close by in space and time."""
+"""Incidents close to each other: near repeats in space and time, hot and cold spots of the map."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.reports import MAP_DENSITY_GRID_SQL
+
 
 def near_repeats(incidents: DataFrame, locations: DataFrame, days: int = 14, feet: int = 1000) -> DataFrame:
     """How many incidents of the ``days`` before happened within ``feet`` of each one.
@@ -35,6 +37,27 @@ def near_repeats(incidents: DataFrame, locations: DataFrame, days: int = 14, fee
         F.col("days_since_last").cast("int").alias("days_since_last"))
 
 
+def hot_spots(grid: DataFrame) -> DataFrame:
+    """The Getis-Ord Gi* score of each cell of a density grid: how unusual the count in and around it is.
+
+    A neighbourhood is a cell and the cells touching it; empty cells play no
+    part.  Each cell adds its count to its neighbours, so no pairs of cells are
+    compared.  The score is null where every cell has the same count or the
+    neighbourhood is the whole grid.
+    """
+    cell = ["lat_cell", "lon_cell"]
+    given = grid.select("lat_cell", F.explode(F.sequence(F.col("lon_cell") - 1, F.col("lon_cell") + 1)).alias("lon_cell"),
+                        "count")
+    given = given.withColumn("lat_cell", F.explode(F.sequence(F.col("lat_cell") - 1, F.col("lat_cell") + 1)))
+    around = given.groupBy(*cell).agg(F.sum("count").alias("nearby_count"), F.count("*").alias("_cells"))
+    whole = grid.agg(F.struct(F.count("*").alias("n"), F.avg("count").alias("mean"), F.stddev_pop("count").alias("sd"),
+                              (F.min("count") < F.max("count")).alias("varies"))).scalar()
+    scored = grid.join(around, cell).withColumn("_whole", whole)
+    n, k, mean, sd = F.col("_whole.n"), F.col("_cells"), F.col("_whole.mean"), F.col("_whole.sd")
+    z = (F.col("nearby_count") - k * mean) / (sd * F.sqrt((n * k - k * k) / (n - 1)))
+    return scored.select(*cell, "count", "nearby_count", F.when(F.col("_whole.varies") & (k < n), z).alias("z_score"))
+
+
 # Reference SQL (DuckDB): every earlier incident in reach, by comparing dates and distances.
 NEAR_REPEATS_SQL = """
 WITH p AS (
@@ -47,3 +70,13 @@ SELECT b.incident_key, b.occur_date, count(a.incident_key) AS earlier_nearby,
 FROM p b LEFT JOIN p a ON a.occur_date < b.occur_date AND a.occur_date >= b.occur_date - 14
   AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 1000000
 GROUP BY b.incident_key, b.occur_date"""
+
+# Each cell of the density grid with the cells around it.
+HOT_SPOTS_SQL = f"""
+WITH g AS ({MAP_DENSITY_GRID_SQL}), w AS (SELECT count(*) AS n, avg(count) AS m, stddev_pop(count) AS s FROM g),
+  a AS (SELECT c.lat_cell, c.lon_cell, c.count, CAST(sum(o.count) AS BIGINT) AS nearby_count, count(*) AS k
+        FROM g c JOIN g o ON abs(c.lat_cell - o.lat_cell) <= 1 AND abs(c.lon_cell - o.lon_cell) <= 1
+        GROUP BY c.lat_cell, c.lon_cell, c.count)
+SELECT lat_cell, lon_cell, count, nearby_count,
+  CASE WHEN s > 0 AND k < n THEN (nearby_count - k * m) / (s * sqrt((n * k - k * k) / (n - 1))) END AS z_score
+FROM a, w"""

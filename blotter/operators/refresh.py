@@ -125,6 +125,28 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
     return new_incidents, new_locations, result.select(*MERGED_COLUMNS)
 
 
+def superseded(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Stored values that a fetch of the whole dataset replaces, or withdraws by leaving the key out.
+
+    Both sides hold one row per key with the columns in ``COMPARED``.
+    """
+    values = F.struct(*COMPARED)
+    both = stored.select("incident_key", *COMPARED).join(
+        fetched.select("incident_key", values.alias("_fetched")), "incident_key", "left")
+    status = F.when(F.col("_fetched").isNull(), "withdrawn").otherwise("replaced")
+    return both.where(~values.eqNullSafe(F.col("_fetched"))).select("incident_key", status.alias("status"), *COMPARED)
+
+
+def resync(incidents: DataFrame, locations: DataFrame, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The incidents and locations tables holding exactly the cleaned, keyed records of a whole fetch.
+
+    Incidents that stay keep their location id as in ``merge_refresh``.
+    """
+    staying = incidents.join(fetched.select("incident_key"), "incident_key", "left_semi")
+    new_incidents, new_locations = merge_refresh(staying, locations, fetched)
+    return new_incidents, new_locations.join(new_incidents.select("location_id"), "location_id", "left_semi")
+
+
 def merged_view(incidents: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per key of merged tables, incident and location values side by side."""
     return stored_incidents(incidents, locations)
@@ -173,3 +195,21 @@ FROM fresh f LEFT JOIN own s ON f.incident_key = s.incident_key
 LEFT JOIN new_ids n ON f.incident_key = n.incident_key
 UNION ALL
 SELECT * FROM stored WHERE incident_key NOT IN (SELECT incident_key FROM fresh)"""
+
+
+def _resync_sql() -> str:
+    from blotter.operators.cleaning import CLEAN_RECORDS_SQL
+    columns = ", ".join(COMPARED)
+    return f"""
+WITH fetched AS (SELECT incident_key, {columns} FROM ({CLEAN_RECORDS_SQL}) c WHERE incident_key IS NOT NULL),
+  stored AS {_STORED_SQL}
+SELECT incident_key, 'current' AS status, {columns} FROM fetched
+UNION ALL
+SELECT s.incident_key, CASE WHEN f.incident_key IS NULL THEN 'withdrawn' ELSE 'replaced' END,
+  {", ".join(f"s.{c}" for c in COMPARED)}
+FROM stored s LEFT JOIN fetched f ON s.incident_key = f.incident_key
+WHERE f.incident_key IS NULL OR {" OR ".join(f"s.{c} IS DISTINCT FROM f.{c}" for c in COMPARED)}"""
+
+
+# Over ``incident_records``, ``incidents`` and ``locations``: all versions after a fetch of the whole dataset.
+FULL_FETCH_RESYNC_SQL = _resync_sql()

@@ -15,15 +15,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from blotter.operators import audits, cleaning, modelling, ordering, refresh, validation
+from blotter.operators import audits, cleaning, modelling, ordering, refresh, validation, victims
 from blotter.schemas import CLEAN_SCHEMA, INCIDENTS_SCHEMA, LOCATIONS_SCHEMA, RECORD_FIELDS
 from blotter.session import materialize
 from blotter.sources import csv, feed
 
 LOADED_MIN_ROWS = 100
 
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("incident_key", T.StringType()), T.StructField("status", T.StringType())]
+    + [CLEAN_SCHEMA[c] for c in refresh.COMPARED] + [T.StructField("version", T.StringType())])
+
 
 def _missing(e: AnalysisException) -> bool:
     msg = str(e)
@@ -65,12 +70,25 @@ class TableStore:
             return None
         return self.spark.read.parquet(cur.incidents_path), self.spark.read.parquet(cur.locations_path)
 
-    def stage(self, incidents: DataFrame, locations: DataFrame) -> TableVersion:
-        """Write both tables under a new, not yet committed version."""
+    def history(self) -> DataFrame | None:
+        """Replaced and withdrawn values of incidents, as added by committed versions; None before the first."""
+        try:
+            added = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/history")
+        except AnalysisException as e:
+            if _missing(e):
+                return None
+            raise
+        committed = self.spark.read.parquet(f"{self.root}/commits").select("version")
+        return added.join(committed, "version", "left_semi")
+
+    def stage(self, incidents: DataFrame, locations: DataFrame, history: DataFrame | None = None) -> TableVersion:
+        """Write both tables, and rows to add to the history, under a new, not yet committed version."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = self._paths(version)
         locations.write.parquet(target.locations_path)
         incidents.write.parquet(target.incidents_path)
+        if history is not None:
+            history.write.parquet(f"{self.root}/history/version={version}")
         return target
 
     def reset(self) -> TableVersion:
@@ -108,9 +126,10 @@ def _is_loaded(spark: SparkSession, store: TableStore) -> bool:
     return cur is not None and bool(load_guard(spark, cur.incidents_path).first()["loaded"])
 
 
-def replace_tables(store: TableStore, incidents: DataFrame, locations: DataFrame) -> None:
+def replace_tables(store: TableStore, incidents: DataFrame, locations: DataFrame,
+                   history: DataFrame | None = None) -> None:
     """Write both tables, check their keys as written, and only then make them the current ones."""
-    staged = store.stage(incidents, locations)
+    staged = store.stage(incidents, locations, history)
     checks = validation.check_key_constraints(store.spark.read.parquet(staged.incidents_path),
                                               store.spark.read.parquet(staged.locations_path))
     broken = checks.where(F.col("violations") > 0).collect()
@@ -173,6 +192,39 @@ def refresh_store(spark: SparkSession, responses: DataFrame, target: str) -> Dat
     return refresh.merged_view(*store.tables())
 
 
+def resync_store(spark: SparkSession, raw: DataFrame, target: str,
+                 tables: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Make the store at ``target`` hold exactly what a new fetch of the whole dataset holds.
+
+    Incidents that stay keep their location ids.  Values that the fetch
+    corrects, and incidents that it no longer holds, go to the store's history
+    in the same commit; records without a key are quarantined.  A failed key
+    check leaves the store as it was, and the same fetch again changes nothing.
+    ``tables`` gives the loaded incidents and locations where the store has
+    none yet.  Returns all versions: current, replaced and withdrawn.
+    """
+    store = TableStore(spark, target)
+    tables = store.tables() or tables
+    if tables is None:
+        raise RuntimeError(f"no tables to bring in line at {target}")
+    clean = materialize(cleaning.clean_records(raw, sort=False))
+    clean.where("incident_key IS NULL").write.parquet(f"{target}/quarantine/{time.time_ns():020d}")
+    fetched = clean.where("incident_key IS NOT NULL")
+    history = refresh.superseded(refresh.merged_view(*tables), fetched)
+    replace_tables(store, *refresh.resync(*tables, fetched), history)
+    current = refresh.merged_view(*store.tables()).withColumn("status", F.lit("current"))
+    return current.select("incident_key", "status", *refresh.COMPARED).unionByName(store.history().drop("version"))
+
+
+def load_victims(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """Write every victim to a new table under ``target``, records without a key to quarantine; returns the table."""
+    run = f"{time.time_ns():020d}"
+    found = victims.build_victims(raw)
+    found.where("incident_key IS NULL").write.parquet(f"{target}/quarantine/{run}")
+    found.where("incident_key IS NOT NULL").write.parquet(f"{target}/victims/{run}")
+    return spark.read.parquet(f"{target}/victims/{run}")
+
+
 # Reference SQL (DuckDB): the audit of a load into an empty target.
 ETL_FULL_LOAD_SQL = f"""
 SELECT count(*) AS incidents_rows, count(*) AS locations_rows,

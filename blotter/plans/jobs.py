@@ -302,6 +302,11 @@ def near_repeat_incidents(spark, tables_dir):
     return proximity.near_repeats(read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations"))
 
 
+def hot_spot_cells(spark, tables_dir, flt=views.DashboardFilter()):
+    """Map cells scored by how far the incidents in and around them lie from the city's average."""
+    return proximity.hot_spots(materialize(map_density_grid(spark, tables_dir, flt)))
+
+
 # -- validation and audits -------------------------------------------------
 
 def fatal_share_by_year_borough(spark, tables_dir):
@@ -459,6 +464,17 @@ def quarterly_refresh_upsert(spark, tables_dir):
     return merged
 
 
+def full_fetch_resync(spark, tables_dir):
+    """Bring the loaded tables in line with a new fetch of the whole dataset; returns all versions."""
+    tables = read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations")
+    return etl.resync_store(spark, raw_records(spark, tables_dir), scratch_path(spark, "store"), tables)
+
+
+def load_victims(spark, tables_dir):
+    """Load every victim, numbered within the incident, into a table of their own."""
+    return etl.load_victims(spark, raw_records(spark, tables_dir), scratch_path(spark, "victims"))
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _stream_feed(spark: SparkSession, tables_dir: str) -> IncidentStream:
