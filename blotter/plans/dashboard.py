@@ -155,10 +155,15 @@ def _dashboard_sql() -> str:
 
 DASHBOARD_REPORT_SQL = _dashboard_sql()
 
-# The cube, section by section.
-DASHBOARD_CUBE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT year, boro, loc_of_occur_desc, '{section}' AS section, {label} AS label, count(*) AS count
-FROM ({FILTERED_VIEW_SQL}) v WHERE {label} IS NOT NULL GROUP BY ALL"""
-    for section, label in [("total", "'All'"), ("hour", "CAST(hour AS VARCHAR)"), ("month", "month_name"),
-                           ("weekday", "day_of_week"), ("location_class", "loc_classfctn_desc"),
-                           ("precinct", "'Precinct ' || CAST(precinct AS VARCHAR)")])
+
+def cube_sql(filtered: str) -> str:
+    """The cube of the rows of ``filtered``, section by section."""
+    return "\nUNION ALL\n".join(
+        f"""SELECT year, boro, loc_of_occur_desc, '{section}' AS section, {label} AS label, count(*) AS count
+FROM ({filtered}) v WHERE {label} IS NOT NULL GROUP BY ALL"""
+        for section, label in [("total", "'All'"), ("hour", "CAST(hour AS VARCHAR)"), ("month", "month_name"),
+                               ("weekday", "day_of_week"), ("location_class", "loc_classfctn_desc"),
+                               ("precinct", "'Precinct ' || CAST(precinct AS VARCHAR)")])
+
+
+DASHBOARD_CUBE_SQL = cube_sql(FILTERED_VIEW_SQL)

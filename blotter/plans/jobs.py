@@ -20,6 +20,7 @@ from blotter.schemas import CLEAN_SCHEMA, RECORD_FIELDS
 from blotter.session import materialize, read_table, scratch_path, spread, table_path
 from blotter.sources import csv, feed
 from blotter.streaming.ingest import IncidentStream
+from blotter.streaming.live_cube import CubeStream
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,3 +492,11 @@ def stream_ingest_incidents(spark, tables_dir):
 def stream_counts_by_year_borough(spark, tables_dir):
     """Stream the landed API pages and return the running counts per year and borough."""
     return _stream_feed(spark, tables_dir).counts()
+
+
+def stream_dashboard_cube(spark, tables_dir):
+    """Stream the landed API pages into the dashboard's count table, starting from the loaded tables."""
+    stream = CubeStream(spark, scratch_path(spark, "cube-stream"), read_table(spark, tables_dir, "incidents"),
+                        read_table(spark, tables_dir, "locations"))
+    stream.run(f"{tables_dir.rstrip('/')}/feed_pages*.parquet")
+    return stream.cube()

@@ -79,22 +79,27 @@ class IncidentStream:
         self.count_changes = f"{self.root}/count_changes"
         self.checkpoint = f"{self.root}/checkpoint"
 
+    def _previous(self, winners: DataFrame, batch_id: int) -> DataFrame | None:
+        """The first records that earlier batches held for the keys in ``winners``; None before any batch."""
+        stored = _exists(winners.sparkSession, self.table)
+        if stored is None:
+            return None
+        keys = winners.select(F.col("incident_key").alias("_k"))
+        # Earlier batches only: a replayed batch ignores its own earlier attempt.
+        earlier = stored.where(F.col("batch") < batch_id).join(
+            keys, stored["incident_key"].eqNullSafe(keys["_k"]), "left_semi")
+        return first_per_group(earlier, ["incident_key"], [F.col("batch").desc()])
+
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
         # Both writes below read the batch; keep it instead of recomputing it.
         changed = changed.persist()
         winners = changed.select("incident_key", "_first.*").withColumn("batch", F.lit(batch_id))
-        stored = _exists(spark, self.table)
+        previous = self._previous(winners, batch_id)
         plus = winners.select("year", "boro", F.lit(1).alias("change"))
-        if stored is not None:
-            keys = winners.select(F.col("incident_key").alias("_k"))
-            earlier = stored.where(F.col("batch") < batch_id).join(
-                keys, stored["incident_key"].eqNullSafe(keys["_k"]), "left_semi")
-            previous = first_per_group(earlier, ["incident_key"], [F.col("batch").desc()])
+        if previous is not None:
             plus = plus.unionByName(previous.select("year", "boro", F.lit(-1).alias("change")))
         changes = (plus.where(F.col("year").isNotNull() & F.col("boro").isNotNull())
                        .groupBy("year", "boro").agg(F.sum("change").alias("change")))
-        # Earlier batches only: a replayed batch ignores its own earlier attempt.
         winners.drop("batch").write.mode("overwrite").parquet(f"{self.table}/batch={batch_id}")
         changes.write.mode("overwrite").parquet(f"{self.count_changes}/batch={batch_id}")
         changed.unpersist()
