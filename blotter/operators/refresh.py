@@ -82,22 +82,33 @@ def change_summary(incidents: DataFrame, locations: DataFrame, refresh: DataFram
         F.when(known, diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
-def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame,
+                  whole: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """The incidents and locations tables after applying a cleaned refresh.
 
     Refreshed keys take every value from their refresh record and keep their
     location id when they had one of their own; keys without one, or that
     shared it with another incident, get new ids above every id in use.  Other keys and unreferenced locations stay as stored.
+
+    ``incidents`` and ``locations`` may be parts of the tables that hold every
+    refreshed key and its location; ``whole`` then gives both tables, which
+    tell the ids in use.
     """
-    new_incidents, new_locations, _ = merge_refresh_with_view(incidents, locations, refresh)
+    new_incidents, new_locations, _ = merge_refresh_with_view(incidents, locations, refresh, whole)
     return new_incidents, new_locations
 
 
-def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
-                            refresh: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame, refresh: DataFrame,
+                            whole: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """As ``merge_refresh``, plus the merged rows per key (incident and location values joined)."""
-    stored = stored_incidents(incidents, locations)
-    held = stored.where("location_id IS NOT NULL").groupBy("location_id").agg(F.count("*").alias("_holders"))
+    stored = holders = stored_incidents(incidents, locations)
+    if whole is not None:
+        ids = incidents.join(refresh.select("incident_key"), "incident_key", "left_semi").select("location_id")
+        incidents, locations_in_use = whole
+        holders = incidents.select("incident_key", "location_id").join(ids, "location_id", "left_semi").distinct()
+    else:
+        locations_in_use = locations
+    held = holders.where("location_id IS NOT NULL").groupBy("location_id").agg(F.count("*").alias("_holders"))
     stored = stored.join(held.where("_holders > 1"), "location_id", "left")
     fresh = as_table_values(refresh)
     # Joined once; the new ids and both tables are cut from this copy.
@@ -108,7 +119,7 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame,
     in_refresh = F.col("_fresh").isNotNull()
     needs_id = merged.where(in_refresh & (F.col("_old_id").isNull() | F.col("_holders").isNotNull())).select("incident_key")
     top = F.greatest(
-        locations.agg(F.max("location_id")).scalar(), incidents.agg(F.max("location_id")).scalar())
+        locations_in_use.agg(F.max("location_id")).scalar(), incidents.agg(F.max("location_id")).scalar())
     new_ids = ordering.with_position(needs_id, [F.col("incident_key").asc()], "_pos").select(
         "incident_key", (F.coalesce(top, F.lit(0)) + F.col("_pos")).alias("_new_id"))
     merged = merged.join(new_ids, "incident_key", "left").withColumn(

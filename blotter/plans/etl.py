@@ -5,13 +5,18 @@ writes both tables under a new version folder, checks them, and only then
 appends the version to the store's commit log.  Readers take the newest
 committed version, so they never see one table new and the other old, and an
 interrupted load leaves only an unused folder behind.
+
+A refresh writes only the data files that hold refreshed rows again.  Its
+version lists the other files, which earlier versions wrote, and shares them.
+Loads write incidents in chronological files, so a refresh of recent months
+leaves most of the store as it was.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,14 @@ class TableVersion:
     version: str
     incidents_path: str
     locations_path: str
+    #: Files of earlier versions that still hold rows of this one.
+    shared_incidents: tuple[str, ...] = ()
+    shared_locations: tuple[str, ...] = ()
+
+
+def _within_store(file: str) -> str:
+    """A data file's path below the store's root: ``versions/<version>/<table>/<file>``."""
+    return "/".join(file.split("/")[-4:])
 
 
 class TableStore:
@@ -62,13 +75,36 @@ class TableStore:
                 return None
             raise
         row = log.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else self._paths(row[0])
+        return None if row is None or row[0] is None else self._with_shared(self._paths(row[0]))
+
+    def _with_shared(self, version: TableVersion) -> TableVersion:
+        try:
+            listed = self.spark.read.parquet(f"{self.root}/shared/{version.version}").collect()
+        except AnalysisException as e:
+            if _missing(e):
+                return version
+            raise
+        shared = {t: tuple(f"{self.root}/{r['file']}" for r in listed if r["table"] == t)
+                  for t in ("incidents", "locations")}
+        return replace(version, shared_incidents=shared["incidents"], shared_locations=shared["locations"])
 
     def tables(self) -> tuple[DataFrame, DataFrame] | None:
         cur = self.current()
-        if cur is None:
-            return None
-        return self.spark.read.parquet(cur.incidents_path), self.spark.read.parquet(cur.locations_path)
+        return None if cur is None else self.read(cur)
+
+    def read(self, version: TableVersion) -> tuple[DataFrame, DataFrame]:
+        """Both tables of a staged or committed version."""
+        return (self.spark.read.parquet(version.incidents_path, *version.shared_incidents),
+                self.spark.read.parquet(version.locations_path, *version.shared_locations))
+
+    def split(self, table: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of those files of ``table`` that hold any of ``keys`` (one column), and the other files."""
+        (name,) = keys.columns
+        found = table.select(name, F.col("_metadata.file_path").alias("file")).join(keys, name, "left_semi")
+        touched = {_within_store(r["file"]) for r in found.select("file").distinct().collect()}
+        others = {_within_store(f) for f in table.inputFiles()} - touched
+        part = self.spark.read.parquet(*[f"{self.root}/{f}" for f in sorted(touched)]) if touched else table.limit(0)
+        return part, sorted(others)
 
     def history(self) -> DataFrame | None:
         """Replaced and withdrawn values of incidents, as added by committed versions; None before the first."""
@@ -81,15 +117,23 @@ class TableStore:
         committed = self.spark.read.parquet(f"{self.root}/commits").select("version")
         return added.join(committed, "version", "left_semi")
 
-    def stage(self, incidents: DataFrame, locations: DataFrame, history: DataFrame | None = None) -> TableVersion:
-        """Write both tables, and rows to add to the history, under a new, not yet committed version."""
+    def stage(self, incidents: DataFrame, locations: DataFrame, history: DataFrame | None = None,
+              shared: dict[str, list[str]] | None = None) -> TableVersion:
+        """Write both tables, and rows to add to the history, under a new, not yet committed version.
+
+        ``shared`` names, by table, files of the store that belong to the new version as they are.
+        """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = self._paths(version)
         locations.write.parquet(target.locations_path)
         incidents.write.parquet(target.incidents_path)
         if history is not None:
             history.write.parquet(f"{self.root}/history/version={version}")
-        return target
+        if shared is not None:
+            rows = [(table, file) for table, files in shared.items() for file in files]
+            self.spark.createDataFrame(rows, "table string, file string").coalesce(1).write.parquet(
+                f"{self.root}/shared/{version}")
+        return self._with_shared(target)
 
     def reset(self) -> TableVersion:
         """Commit a version holding both tables empty, with their declared column types."""
@@ -123,15 +167,14 @@ def load_guard(spark: SparkSession, incidents_path: str, min_rows: int = LOADED_
 
 def _is_loaded(spark: SparkSession, store: TableStore) -> bool:
     cur = store.current()
-    return cur is not None and bool(load_guard(spark, cur.incidents_path).first()["loaded"])
+    return cur is not None and store.read(cur)[0].limit(LOADED_MIN_ROWS + 1).count() > LOADED_MIN_ROWS
 
 
 def replace_tables(store: TableStore, incidents: DataFrame, locations: DataFrame,
-                   history: DataFrame | None = None) -> None:
+                   history: DataFrame | None = None, shared: dict[str, list[str]] | None = None) -> None:
     """Write both tables, check their keys as written, and only then make them the current ones."""
-    staged = store.stage(incidents, locations, history)
-    checks = validation.check_key_constraints(store.spark.read.parquet(staged.incidents_path),
-                                              store.spark.read.parquet(staged.locations_path))
+    staged = store.stage(incidents, locations, history, shared)
+    checks = validation.check_key_constraints(*store.read(staged))
     broken = checks.where(F.col("violations") > 0).collect()
     if broken:
         raise RuntimeError(f"key checks failed, nothing replaced: {[tuple(r) for r in broken]}")
@@ -180,6 +223,7 @@ def refresh_store(spark: SparkSession, responses: DataFrame, target: str) -> Dat
     Known incidents keep their location ids.  Records without a key are
     quarantined.  The store stays as it was when the fetch is incomplete or a
     key check fails, and applying the same refresh again changes nothing.
+    Only files that hold refreshed incidents or their locations are rewritten.
     """
     store = TableStore(spark, target)
     tables = store.tables()
@@ -188,7 +232,12 @@ def refresh_store(spark: SparkSession, responses: DataFrame, target: str) -> Dat
     records = feed.paged_records(responses, fields=list(RECORD_FIELDS))
     clean = materialize(cleaning.clean_records(records, sort=False, order=refresh.PAGE_ORDER))
     clean.where("incident_key IS NULL").write.parquet(f"{target}/quarantine/{time.time_ns():020d}")
-    replace_tables(store, *refresh.merge_refresh(*tables, clean.where("incident_key IS NOT NULL")))
+    fresh = clean.where("incident_key IS NOT NULL")
+    incidents, other_incidents = store.split(tables[0], fresh.select("incident_key"))
+    ids = incidents.join(fresh.select("incident_key"), "incident_key", "left_semi").select("location_id")
+    locations, other_locations = store.split(tables[1], ids)
+    replace_tables(store, *refresh.merge_refresh(incidents, locations, fresh, whole=tables),
+                   shared={"incidents": other_incidents, "locations": other_locations})
     return refresh.merged_view(*store.tables())
 
 

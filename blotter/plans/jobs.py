@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import (
-    audits, cleaning, modelling, ordering, proximity, reports, sampling, sketches, validation, views,
+    audits, cleaning, forecast, modelling, ordering, proximity, reports, sampling, sketches, validation, views,
 )
 from blotter.operators import refresh as refresh_ops
 from blotter.plans import dashboard, etl
@@ -308,6 +308,12 @@ def hot_spot_cells(spark, tables_dir, flt=views.DashboardFilter()):
     return proximity.hot_spots(materialize(map_density_grid(spark, tables_dir, flt)))
 
 
+def forecast_monthly_incidents(spark, tables_dir):
+    """Each borough's monthly incidents forecast for the coming year, and for the last known one as a test."""
+    counts = forecast.monthly_counts(read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations"))
+    return forecast.monthly_forecast(materialize(counts))
+
+
 # -- validation and audits -------------------------------------------------
 
 def fatal_share_by_year_borough(spark, tables_dir):
@@ -459,6 +465,7 @@ def quarterly_refresh_upsert(spark, tables_dir):
     incidents, locations, merged = refresh_ops.merge_refresh_with_view(
         read_table(spark, tables_dir, "incidents"), read_table(spark, tables_dir, "locations"),
         refresh_records(spark, tables_dir))
+    # Stored incidents may name a location that the tables lack; the merge keeps them, so keys aren't checked.
     store = etl.TableStore(spark, scratch_path(spark, "refreshed-store"))
     store.commit(store.stage(incidents, locations))
     # The merged rows come from the same checkpointed copy both tables were cut from.

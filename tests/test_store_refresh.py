@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,25 @@ def test_refresh_of_a_loaded_store(spark, sf0001, fetched):
         assert key not in before or location == before[key][0]
     assert len({location for location, _ in after.values()}) == len(after)
     assert by_key(etl.refresh_store(spark, pages, target)) == after
+
+
+def test_a_small_refresh_leaves_most_files_as_they_were(spark, sf0001, tmp_path):
+    target, pages = str(tmp_path / "a store"), read_table(spark, sf0001, "feed_pages")
+    store = etl.TableStore(spark, target)
+    etl.etl_full_load(spark, read_table(spark, sf0001, "incident_records"), target)
+    incidents, locations = store.tables()
+    chronological = incidents.repartitionByRange(12, "location_id"), locations.repartitionByRange(12, "location_id")
+    etl.replace_tables(store, *chronological)
+    before = by_key(refresh.merged_view(*store.tables()))
+    files = [set(t.inputFiles()) for t in store.tables()]
+    # A made-up page: the two latest incidents move to another borough, and a new one is added.
+    sent = [{"incident_key": k, "occur_date": "2025-07-01T00:00:00.000", "occur_time": "10:00:00", "boro": "CALDER"}
+            for k in sorted(before, key=lambda k: before[k][0])[-2:] + ["new one"]]
+    page = pages.where("http_status = 200").limit(1).withColumns({
+        "page_offset": F.lit(0).cast("long"), "page_limit": F.lit(1000), "body": F.lit(json.dumps(sent))})
+    after = by_key(etl.refresh_store(spark, page, target))
+    assert {k for k in after if after[k] != before.get(k)} == {r["incident_key"].title() for r in sent}
+    assert all(after[k][0] == before[k][0] for k in before)
+    for old, table in zip(files, store.tables()):
+        assert len(old - set(table.inputFiles())) == 1 and len(old) == 12
+    assert by_key(etl.refresh_store(spark, page, target)) == after
