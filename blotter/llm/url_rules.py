@@ -87,7 +87,7 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: str = "allow") -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` in place of the URL.
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of the URL.
 
     Every row is judged, repeated ones too.  A null URL and one without
     ``://`` have an empty host and path, which no rule fits; pages without a
@@ -95,7 +95,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     of these results are replaced.
     """
     parsed = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-    parsed = parsed.drop("rule", "verdict", "action")
-    found = match_rules(parsed, rules)
-    return parsed.join(found, ["host", "path"], "left").withColumn(
-        "verdict", F.coalesce("action", F.lit(otherwise))).drop("action")
+    parsed = parsed.drop("rule", "verdict")
+    found = match_rules(parsed, rules).withColumnRenamed("action", "verdict")
+    return parsed.join(found, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
