@@ -3,10 +3,13 @@
     python -m blotter <job> <tables_dir> [--out PATH] [--show N]
         [--first-year Y] [--last-year Y] [--boro NAME] [--location-type LABEL]
     spark-submit blotter/__main__.py <job> <tables_dir> --out PATH
+    python -m blotter fetch_and_load <store> --url URL
+    python -m blotter fetch_and_refresh <store> --url URL
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (replacing PATH).  The filter options choose what the dashboard
-reports cover; other jobs don't take them.  The session comes from ``getOrCreate`` so the
+reports cover; other jobs don't take them.  The last two forms fetch the
+records API at URL and load a new store, or refresh a loaded one.  The session comes from ``getOrCreate`` so the
 settings given to spark-submit apply.
 """
 
@@ -18,8 +21,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from blotter.operators.views import DashboardFilter
-from blotter.plans import jobs
+from blotter.plans import etl, jobs
 
+_FETCHES = {"fetch_and_load": etl.fetch_and_load, "fetch_and_refresh": etl.fetch_and_refresh}
 _HELPERS = {"raw_records", "clean_table", "numbered_clean", "view", "filtered", "feed_pages", "refresh_records"}
 
 
@@ -30,8 +34,9 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="blotter", description="Run an incident-records job.")
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_dir", help="folder holding the <table>.parquet inputs")
+    parser.add_argument("job", choices=[*job_names(), *_FETCHES])
+    parser.add_argument("tables_dir", help="folder holding the <table>.parquet inputs, or the store to fill")
+    parser.add_argument("--url", help="records API to fetch from")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--first-year", type=int, help="first year that a report covers")
@@ -39,11 +44,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--boro", help="borough that a report covers (default all)")
     parser.add_argument("--location-type", help="location type as displayed, such as Outdoors (default all)")
     args = parser.parse_args(argv)
-    job = getattr(jobs, args.job)
+    if (args.job in _FETCHES) != (args.url is not None):
+        parser.error("fetching jobs need --url, and other jobs don't take it")
+    job = _FETCHES.get(args.job) or getattr(jobs, args.job)
     chosen = {k: v for k in ("first_year", "last_year", "boro", "location_type") if (v := getattr(args, k)) is not None}
     if chosen and "flt" not in inspect.signature(job).parameters:
         parser.error(f"{args.job} takes no filter")
-    options = {"flt": DashboardFilter(**chosen)} if chosen else {}
+    options = {"flt": DashboardFilter(**chosen)} if chosen else {"url": args.url} if args.url else {}
     spark = SparkSession.builder.appName(f"blotter {args.job}").getOrCreate()
     result = job(spark, args.tables_dir, **options)
     if args.out:

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from blotter.operators import audits, cleaning, modelling, ordering, refresh, validation, victims
 from blotter.schemas import CLEAN_SCHEMA, INCIDENTS_SCHEMA, LOCATIONS_SCHEMA, RECORD_FIELDS
 from blotter.session import materialize
-from blotter.sources import csv, feed
+from blotter.sources import api, csv, feed
 
 LOADED_MIN_ROWS = 100
 
@@ -203,8 +203,28 @@ def etl_full_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
     return audits.load_audit(incidents, locations)
 
 
+def fetch_and_load(spark: SparkSession, target: str, **source: object) -> DataFrame:
+    """Fetch every record of the live API into the store at ``target``; returns the loaded incidents.
+
+    ``source`` takes the options of ``api.read_records_api``, such as ``url``.
+    The pages are requested once, in parallel, and none when the store is
+    already loaded.  A failed request fails the job before anything is written.
+    """
+    store = TableStore(spark, target)
+    if not _is_loaded(spark, store):
+        records = api.read_records_api(spark, **source)
+        raw = records.withColumn("src_order", F.col("page_offset") + F.col("record_pos")).drop("page_offset", "record_pos")
+        etl_full_load(spark, materialize(raw), target).write.mode("append").parquet(f"{target}/audits")
+    return refresh.merged_view(*store.tables())
+
+
+def fetch_and_refresh(spark: SparkSession, target: str, **source: object) -> DataFrame:
+    """Fetch the live API's records and apply them to the loaded store as ``refresh_store`` does."""
+    return _refresh(spark, api.read_records_api(spark, **source).withColumn("shard", F.lit(0)), target)
+
+
 def load_from_api(spark: SparkSession, responses: DataFrame, target: str) -> DataFrame:
-    """Load every record of a paged fetch into the store at ``target``; returns the loaded incidents.
+    """Load every record of a logged paged fetch into the store at ``target``; returns the loaded incidents.
 
     Nothing is fetched when the store is already loaded, and an incomplete
     fetch fails before anything is written.  The load's audit row is added to
@@ -225,11 +245,14 @@ def refresh_store(spark: SparkSession, responses: DataFrame, target: str) -> Dat
     key check fails, and applying the same refresh again changes nothing.
     Only files that hold refreshed incidents or their locations are rewritten.
     """
+    return _refresh(spark, feed.paged_records(responses, fields=list(RECORD_FIELDS)), target)
+
+
+def _refresh(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
     store = TableStore(spark, target)
     tables = store.tables()
     if tables is None:
         raise RuntimeError(f"no tables to refresh at {target}")
-    records = feed.paged_records(responses, fields=list(RECORD_FIELDS))
     clean = materialize(cleaning.clean_records(records, sort=False, order=refresh.PAGE_ORDER))
     clean.where("incident_key IS NULL").write.parquet(f"{target}/quarantine/{time.time_ns():020d}")
     fresh = clean.where("incident_key IS NOT NULL")

@@ -61,17 +61,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input arrived in too few splits.
+    """Deal rows over as many partitions as the setting ``spark.blotter.inputPartitions`` names.
 
-    A table stored as one large row group is read by a single task; the
-    costly per-row cleaning after it would then use one core.  Inputs that
-    already come in at least as many splits as the cluster runs tasks at
-    once are returned untouched, so large tables pay no extra shuffle.
+    A table stored as one large row group is read by a single task, and the
+    costly per-row cleaning after it would then use one core.  Without the
+    setting rows stay in the splits that they were read in.
     """
-    sc = _context(df.sparkSession)
-    if sc is None:
-        return df
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.blotter.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from blotter.plans import etl
 from blotter.schemas import RECORD_FIELDS
 from blotter.session import read_table, scratch_path
 from blotter.sources import api, feed
@@ -41,6 +42,21 @@ def test_api_source_reads_every_page_in_parallel(spark, sf001):
     assert rows_of_spark(planned_by_count) == want
 
 
+def test_live_api_fills_and_refreshes_a_store(spark, sf001):
+    folder, _ = _save_pages(spark, sf001)
+    source = {"fetcher": "blotter.sources.api:FolderPageFetcher", "pages_dir": folder, "page_size": 50}
+    target = scratch_path(spark, "store")
+    with pytest.raises(Exception):
+        etl.fetch_and_load(spark, target, **{**source, "expected_rows": 10**4})  # the API ends too early
+    assert etl.TableStore(spark, target).current() is None
+    loaded = rows_of_spark(etl.fetch_and_load(spark, target, **source))
+    logged = etl.load_from_api(spark, read_table(spark, sf001, "feed_pages"), scratch_path(spark, "store"))
+    assert loaded == rows_of_spark(logged)
+    nowhere = {**source, "pages_dir": "missing"}
+    assert rows_of_spark(etl.fetch_and_load(spark, target, **nowhere)) == loaded  # loaded already, nothing is fetched
+    assert rows_of_spark(etl.fetch_and_refresh(spark, target, **source)) == loaded
+
+
 def test_empty_api_gives_schema_and_no_rows(spark):
     folder = scratch_path(spark, "no-pages")
     os.makedirs(folder)
