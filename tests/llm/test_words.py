@@ -78,6 +78,13 @@ def test_near_words_equal_brute_force(spark):
     assert spelling.spelling_groups(table.limit(0)).count() == 0
 
 
+def test_postings_are_never_broadcast(spark, capsys):
+    words = spark.createDataFrame([("river", 9), ("rivers", 4)], "word string, n long")
+    spelling.near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_counted_over_whole_texts(docs, texts, no_docs):
     want = collections.Counter()
     for i, text in texts:
