@@ -12,8 +12,9 @@ def near_repeats(incidents: DataFrame, locations: DataFrame, days: int = 14, fee
     """How many incidents of the ``days`` before happened within ``feet`` of each one.
 
     Incidents are counted per place and day first, so a busy corner is one row.
-    Places meet in cells as wide as the search radius and periods as long as
-    its time span, each looked up with its neighbours.  Rows without a date or
+    Places meet in cells twice as wide as the search radius and periods twice as
+    long as its time span; a search looks only into those that it reaches, two
+    by two cells and one or two periods.  Rows without a date or
     coordinates take no part, and repeated rows of a key count once.
     """
     keys = incidents.where("incident_key IS NOT NULL").select("incident_key", "occur_date", "location_id")
@@ -22,11 +23,13 @@ def near_repeats(incidents: DataFrame, locations: DataFrame, days: int = 14, fee
         "incident_key", "occur_date", F.unix_date("occur_date").alias("day"), F.col("x_coord").cast("long").alias("x"),
         F.col("y_coord").cast("long").alias("y"))
     places = points.groupBy("day", "x", "y").agg(F.count("*").alias("n")).withColumns({
-        "column": F.floor(F.col("x") / feet), "row": F.floor(F.col("y") / feet), "period": F.floor(F.col("day") / days)})
+        name: F.floor(F.col(at) / (2 * reach)) for name, at, reach in (("column", "x", feet), ("row", "y", feet), ("period", "day", days))})
     earlier = places.select("column", "row", "period", "n", *(F.col(c).alias(f"its_{c}") for c in ("day", "x", "y")))
     later = places.drop("n")
-    for name, after in (("column", 1), ("row", 1), ("period", 0)):
-        later = later.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + after)))
+    for name, at, before, after, width in (("column", "x", feet, feet, 2 * feet), ("row", "y", feet, feet, 2 * feet),
+                                           ("period", "day", days, -1, 2 * days)):
+        first, last = F.floor((F.col(at) - before) / width), F.floor((F.col(at) + after) / width)
+        later = later.withColumn(name, F.explode(F.sequence(first, last)))
     passed = F.col("day") - F.col("its_day")
     across, along = F.col("x") - F.col("its_x"), F.col("y") - F.col("its_y")
     found = later.join(earlier, ["column", "row", "period"]).where(
