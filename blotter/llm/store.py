@@ -1,19 +1,5 @@
-"""Intermediate tables in the shared scratch folder."""
+"""Intermediate tables of the document operators in the shared scratch folder."""
 
-from __future__ import annotations
+from blotter.session import stored
 
-from pyspark.sql import DataFrame
-
-from blotter.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read again.
-
-    Like a checkpoint it cuts the lineage and survives lost executors; it is
-    also compressed, and its known size lets Spark broadcast what is small
-    instead of shuffling the other side of a join.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+__all__ = ["stored"]

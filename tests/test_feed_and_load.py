@@ -243,3 +243,26 @@ def test_a_resumed_fetch_keeps_fields_that_the_api_adds(spark):
     whole = feed.paged_records(pages)
     assert fetch.result().columns == whole.columns and whole.columns[-1] == "new_field"
     assert sorted(map(str, fetch.result().collect())) == sorted(map(str, whole.collect()))
+
+
+def test_pages_are_saved_one_by_one_in_few_jobs(spark):
+    def jobs(pages: int) -> int:
+        feed_pages = _feed(spark, [(k, 0, 2 * k, k, 200, ["1", "2"][:1 + (k < pages - 1)]) for k in range(pages)])
+        spark.sparkContext.setJobGroup(f"{pages} pages", "")
+        fetch = feed.ResumableFetch(spark, scratch_path(spark, "fetch-jobs"))
+        assert fetch.run(feed_pages, pages_per_commit=1) == pages
+        assert fetch.progress().select("run").distinct().count() == pages
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{pages} pages"))
+
+    assert jobs(40) < jobs(4) + 10
+
+
+def test_a_stopped_fetch_fetches_only_the_pages_that_it_lacks(spark):
+    pages = _feed(spark, [(k, 0, 2 * k, k, 200, ["1", "2"][:1 + (k < 4)]) for k in range(5)])
+    whole, stopped = (feed.ResumableFetch(spark, scratch_path(spark, "fetch-gaps")) for _ in range(2))
+    whole.run(pages, pages_per_commit=1)
+    spark.read.parquet(f"{whole.state_dir}/pages").where("page_index IN (0, 2, 4)").write.parquet(f"{stopped.state_dir}/pages")
+    with pytest.raises(feed.IncompleteFetch):
+        stopped.result()
+    assert stopped.run(pages, pages_per_commit=1) == 2
+    assert sorted(map(str, stopped.result().collect())) == sorted(map(str, feed.paged_records(pages).collect()))
