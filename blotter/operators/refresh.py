@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions import parsing
 from blotter.operators import cleaning, ordering
 from blotter.operators.views import NULL_KEY_BUCKETS
-from blotter.session import materialize
+from blotter.session import stored
 
 INCIDENT_VALUES = ("occur_date", "occur_time", "year", "month", "month_name", "day_of_week", "hour")
 LOCATION_VALUES = ("boro", "precinct", "jurisdiction_code", "loc_of_occur_desc", "loc_classfctn_desc",
@@ -54,7 +54,10 @@ def stored_incidents(incidents: DataFrame, locations: DataFrame, keys: DataFrame
         inc = inc.join(keys.select("incident_key").distinct(), "incident_key", "left_semi")
         locations = locations.join(inc.select("location_id").where(F.col("location_id").isNotNull()),
                                    "location_id", "left_semi")
-    inc = inc.dropDuplicates(["incident_key"])
+    return _with_locations(inc.dropDuplicates(["incident_key"]), locations)
+
+
+def _with_locations(inc: DataFrame, locations: DataFrame) -> DataFrame:
     salt = F.pmod(F.xxhash64("incident_key"), F.lit(NULL_KEY_BUCKETS))
     inc = inc.withColumn("_join_key", F.coalesce(F.col("location_id"), salt))
     loc = locations.select(F.col("location_id").alias("_loc_id"), *LOCATION_VALUES)
@@ -82,6 +85,19 @@ def change_summary(incidents: DataFrame, locations: DataFrame, refresh: DataFram
         F.when(known, diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
+def _shared_ids(holders: DataFrame, column: str) -> DataFrame:
+    """Location ids that several incidents hold, with their number."""
+    held = holders.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_holders"))
+    return held.where("_holders > 1")
+
+
+def _new_ids(needs_id: DataFrame, incidents: DataFrame, locations: DataFrame) -> DataFrame:
+    """``_new_id`` for each key of ``needs_id``, above every location id in use."""
+    top = F.greatest(locations.agg(F.max("location_id")).scalar(), incidents.agg(F.max("location_id")).scalar())
+    return stored(ordering.with_position(needs_id, [F.col("incident_key").asc()], "_pos").select(
+        "incident_key", (F.coalesce(top, F.lit(0)) + F.col("_pos")).alias("_new_id")), "new-ids")
+
+
 def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame,
                   whole: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """The incidents and locations tables after applying a cleaned refresh.
@@ -101,32 +117,30 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
 def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame, refresh: DataFrame,
                             whole: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """As ``merge_refresh``, plus the merged rows per key (incident and location values joined)."""
-    stored = holders = stored_incidents(incidents, locations)
+    loaded = holders = stored_incidents(incidents, locations)
     if whole is not None:
         ids = incidents.join(refresh.select("incident_key"), "incident_key", "left_semi").select("location_id")
         incidents, locations_in_use = whole
         holders = incidents.select("incident_key", "location_id").join(ids, "location_id", "left_semi").distinct()
     else:
         locations_in_use = locations
-    held = holders.where("location_id IS NOT NULL").groupBy("location_id").agg(F.count("*").alias("_holders"))
-    stored = stored.join(held.where("_holders > 1"), "location_id", "left")
+    # Stored first: mostly few or none, and then the wide rows need no shuffle to be looked up.
+    held = stored(_shared_ids(holders, "location_id"), "shared-ids")
+    loaded = loaded.join(held, "location_id", "left")
     fresh = as_table_values(refresh)
     # Joined once; the new ids and both tables are cut from this copy.
-    merged = materialize(
-        stored.select("incident_key", F.col("location_id").alias("_old_id"), "_holders",
+    merged = stored(
+        loaded.select("incident_key", F.col("location_id").alias("_old_id"), "_holders",
                       *[F.col(c).alias(f"_old_{c}") for c in INCIDENT_VALUES + LOCATION_VALUES])
-              .join(fresh.withColumn("_fresh", F.lit(True)), "incident_key", "full_outer"))
+              .join(fresh.withColumn("_fresh", F.lit(True)), "incident_key", "full_outer"), "merged")
     in_refresh = F.col("_fresh").isNotNull()
     needs_id = merged.where(in_refresh & (F.col("_old_id").isNull() | F.col("_holders").isNotNull())).select("incident_key")
-    top = F.greatest(
-        locations_in_use.agg(F.max("location_id")).scalar(), incidents.agg(F.max("location_id")).scalar())
-    new_ids = ordering.with_position(needs_id, [F.col("incident_key").asc()], "_pos").select(
-        "incident_key", (F.coalesce(top, F.lit(0)) + F.col("_pos")).alias("_new_id"))
+    new_ids = _new_ids(needs_id, incidents, locations_in_use)
     merged = merged.join(new_ids, "incident_key", "left").withColumn(
         "location_id", F.coalesce("_new_id", "_old_id"))
     values = {c: F.when(in_refresh, F.col(c)).otherwise(F.col(f"_old_{c}"))
               for c in INCIDENT_VALUES + LOCATION_VALUES}
-    # Built from checkpointed rows and ids, so every read of it gives the same ids.
+    # Built from stored rows and ids, so every read of it gives the same ids.
     result = merged.select("incident_key", "location_id", *[values[c].alias(c) for c in values],
                            in_refresh.alias("_refreshed"))
     new_incidents = result.select("incident_key", "location_id", *INCIDENT_VALUES)
@@ -136,31 +150,33 @@ def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame, refresh:
     return new_incidents, new_locations, result.select(*MERGED_COLUMNS)
 
 
-def superseded(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Stored values that a fetch of the whole dataset replaces, or withdraws by leaving the key out.
+def resync(incidents: DataFrame, locations: DataFrame, fetched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The incidents and locations tables holding exactly the cleaned, keyed records of a whole fetch, and the history.
 
-    Both sides hold one row per key with the columns in ``COMPARED``.
+    Incidents that stay keep their location id as in ``merge_refresh``.  The
+    history holds stored values that the fetch replaces, or withdraws by
+    leaving the key out.
     """
-    values = F.struct(*COMPARED)
-    both = stored.select("incident_key", *COMPARED).join(
-        fetched.select("incident_key", values.alias("_fetched")), "incident_key", "left")
-    status = F.when(F.col("_fetched").isNull(), "withdrawn").otherwise("replaced")
-    return both.where(~values.eqNullSafe(F.col("_fetched"))).select("incident_key", status.alias("status"), *COMPARED)
-
-
-def resync(incidents: DataFrame, locations: DataFrame, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The incidents and locations tables holding exactly the cleaned, keyed records of a whole fetch.
-
-    Incidents that stay keep their location id as in ``merge_refresh``.
-    """
-    staying = incidents.join(fetched.select("incident_key"), "incident_key", "left_semi")
-    new_incidents, new_locations = merge_refresh(staying, locations, fetched)
-    return new_incidents, new_locations.join(new_incidents.select("location_id"), "location_id", "left_semi")
+    old = stored_incidents(incidents, locations).select(
+        "incident_key", F.col("location_id").alias("_old_id"), F.lit(True).alias("_known"),
+        F.struct(*COMPARED).alias("_old"))
+    # Joined once; the tables, the new ids and the history are cut from this copy.
+    merged = stored(old.join(as_table_values(fetched).withColumn("_fresh", F.lit(True)), "incident_key", "full_outer"),
+                    "merged")
+    status = F.when(F.col("_fresh").isNull(), "withdrawn").otherwise("replaced")
+    history = merged.where(F.col("_known") & (F.col("_fresh").isNull() | ~F.col("_old").eqNullSafe(F.struct(*COMPARED))))
+    current = merged.where("_fresh")
+    current = current.join(stored(_shared_ids(current, "_old_id"), "shared-ids"), "_old_id", "left")
+    needs_id = current.where("_old_id IS NULL OR _holders IS NOT NULL").select("incident_key")
+    current = current.join(_new_ids(needs_id, incidents, locations), "incident_key", "left").withColumn(
+        "location_id", F.coalesce("_new_id", "_old_id"))
+    return (current.select("incident_key", "location_id", *INCIDENT_VALUES), current.select("location_id", *LOCATION_VALUES),
+            history.select("incident_key", status.alias("status"), "_old.*"))
 
 
 def merged_view(incidents: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per key of merged tables, incident and location values side by side."""
-    return stored_incidents(incidents, locations)
+    """One row per key of merged tables, which hold each key once, incident and location values side by side."""
+    return _with_locations(incidents.where("incident_key IS NOT NULL"), locations)
 
 
 # ---------------------------------------------------------------------------
