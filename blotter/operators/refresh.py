@@ -110,8 +110,13 @@ def merge_refresh(incidents: DataFrame, locations: DataFrame, refresh: DataFrame
     refreshed key and its location; ``whole`` then gives both tables, which
     tell the ids in use.
     """
-    new_incidents, new_locations, _ = merge_refresh_with_view(incidents, locations, refresh, whole)
-    return new_incidents, new_locations
+    keys = refresh.select("incident_key")
+    others = incidents.where("incident_key IS NOT NULL").join(keys, "incident_key", "left_anti")
+    if whole is None:  # a store's own files hold every key once
+        others = others.dropDuplicates(["incident_key"])
+    touched = incidents.join(keys, "incident_key", "left_semi")
+    new_incidents, new_locations, _ = merge_refresh_with_view(touched, locations, refresh, whole or (incidents, locations))
+    return others.select(*new_incidents.columns).unionByName(new_incidents), new_locations
 
 
 def merge_refresh_with_view(incidents: DataFrame, locations: DataFrame, refresh: DataFrame,
