@@ -238,6 +238,22 @@ def test_all_links_between_crowded_shards_are_found(spark, monkeypatch):
     assert sum(got[k]["n_links"] != links[k] for k in range(8000)) == 0
 
 
+def test_many_small_shards_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "SHARD_VALUES", 400)  # 25 vectors
+    draw = np.random.default_rng(6)
+    x = np.repeat(draw.normal(size=(40, 16)), 10, axis=0) + draw.normal(size=(400, 16)) * 0.3
+    x[::50] = x[3]
+    got = by_id(similar_vectors.similar_vector_groups(
+        spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")), "vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.9
+    reached = links
+    for _ in range(10):
+        reached = reached.astype(float) @ reached > 0
+    assert [got[k]["n_links"] for k in range(400)] == (links.sum(axis=1) - 1).tolist()
+    assert [got[k]["component_id"] for k in range(400)] == reached.argmax(axis=1).tolist()
+
+
 def test_url_rules(spark):
     rules = url_rules.parse_rules(spark, [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
                                           ("allow", "com/fr/"), ("block", "com/de/")])
