@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.operators import refresh, validation
 from blotter.plans import etl, jobs
 from blotter.session import read_table, scratch_path
-from blotter.sources import feed
+from blotter.sources import csv, feed
 from blotter.streaming.ingest import FEED_SCHEMA, IncidentStream
 from comparing import duck, rows_of_spark, rows_of_sql
 
@@ -266,3 +266,11 @@ def test_a_stopped_fetch_fetches_only_the_pages_that_it_lacks(spark):
         stopped.result()
     assert stopped.run(pages, pages_per_commit=1) == 2
     assert sorted(map(str, stopped.result().collect())) == sorted(map(str, feed.paged_records(pages).collect()))
+
+
+def test_a_compressed_snapshot_reads_back(spark):
+    rows = spark.createDataFrame([(1, ' a "b"\nc '), (2, None)], "src_order long, boro string")
+    path = scratch_path(spark, "gzip-snapshot")
+    csv.write_snapshot(rows, path, compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(path).inputFiles())
+    assert sorted(csv.read_snapshot(spark, path, rows.schema).collect()) == sorted(rows.collect())
